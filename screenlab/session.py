@@ -113,3 +113,34 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def env_or(name: str, default: str) -> str:
     return os.environ.get(name, default)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Jobs that run Python code on executors (pandas UDFs, ``mapInPandas``)
+    call this first; the package is zipped into the shared work folder and
+    handed to ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(work_path(spark, "pyfiles", unique=True))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "screenlab.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
