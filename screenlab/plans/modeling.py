@@ -94,3 +94,21 @@ def model_roundtrip(spark: SparkSession, folder: str, model_dir: str | None = No
     before = naive_bayes.predict(model, rows, features, [KEY]).withColumnRenamed("prediction", "prediction_before")
     after = naive_bayes.predict(loaded, rows, features, [KEY]).withColumnRenamed("prediction", "prediction_after")
     return before.join(after, KEY)
+
+
+def boosted_trees(spark: SparkSession, folder: str, seed: int = 300, gamma: float = 0.0,
+                  alpha: float = 0.0) -> DataFrame:
+    """Gradient-boosted trees fitted on the training side, predicting the test side."""
+    from ..ml.boosting import BoostParams, fit_boosted_trees
+    rows, features, label = _rows(spark, folder)
+    train, test = split_rows(rows, seed)
+    model = fit_boosted_trees(train, features, label, BoostParams(gamma=gamma, alpha=alpha))
+    return model.transform(test, [KEY, label])
+
+
+def boosting_first_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact root split of one regularised boosting step on all feature rows
+    (base probability 0.5, eta 0.3, lambda 1, gamma 5, alpha 0.85)."""
+    from ..ml.boosting import BoostParams, first_split
+    rows, features, label = _rows(spark, folder)
+    return first_split(rows, features, label, BoostParams(gamma=5.0, alpha=0.85))
