@@ -112,3 +112,38 @@ def boosting_first_split(spark: SparkSession, folder: str) -> DataFrame:
     from ..ml.boosting import BoostParams, first_split
     rows, features, label = _rows(spark, folder)
     return first_split(rows, features, label, BoostParams(gamma=5.0, alpha=0.85))
+
+
+def random_forest(spark: SparkSession, folder: str, seed: int = 300, trees: int = 100,
+                  impurity: str = "entropy", forest_seed: int = 7) -> DataFrame:
+    """Random forest fitted on the training side, predicting the test side."""
+    from ..ml.forest import Forest
+    rows, features, label = _rows(spark, folder)
+    train, test = split_rows(rows, seed)
+    model = Forest.fit(train, features, label, trees=trees, impurity=impurity, seed=forest_seed)
+    return model.transform(test, [KEY, label])
+
+
+def svm_poly(spark: SparkSession, folder: str, seed: int = 300) -> DataFrame:
+    """Cubic polynomial-kernel SVM on the training side, predicting the test side."""
+    from ..ml.svm import CubicKernelSVM
+    rows, features, label = _rows(spark, folder)
+    train, test = split_rows(rows, seed)
+    return CubicKernelSVM.fit(train, features, label).transform(test, [KEY, label])
+
+
+def svm_sigmoid(spark: SparkSession, folder: str, seed: int = 300) -> DataFrame:
+    """Sigmoid-kernel SVM (Nystrom features) on the training side, predicting the test side."""
+    from ..ml.svm import SigmoidKernelSVM
+    rows, features, label = _rows(spark, folder)
+    train, test = split_rows(rows, seed)
+    return SigmoidKernelSVM.fit(train, features, label, KEY, seed=seed).transform(test, [KEY, label])
+
+
+def poly_kernel_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature row mapped to the 20 weighted cubic monomials of the cubic kernel."""
+    from ..ml.svm import cubic_features, kernel_gamma
+    rows, features, _ = _rows(spark, folder)
+    rows = rows.persist()
+    gamma = kernel_gamma(rows, features)
+    return rows.select(KEY, cubic_features(rows, features, gamma, "features"))
