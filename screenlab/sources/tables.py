@@ -69,4 +69,15 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(folder, name))
+    path = table_path(folder, name)
+    if _is_dir(spark, path):
+        return reader.load(path)
+    # A table kept as one file: watch its folder, admitting only that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
