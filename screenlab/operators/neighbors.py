@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = "_grp"
+# Largest exploded query side (queries x neighbour cells x donor patterns)
+# that is broadcast instead of shuffling the donors.
+BROADCAST_ROWS = 2_000_000
 
 
 def _mask_sql(dims: list[str], prefix: str) -> str:
@@ -107,6 +110,8 @@ def knn(queries: DataFrame, donors: DataFrame, dims: list[str], k: int, *,
     diff = " + ".join(f"CASE WHEN (_s & {1 << i}) <> 0 THEN (_q{i} - _d{i}) * (_q{i} - _d{i}) ELSE 0D END"
                       for i in range(n))
     pending = q.checkpoint()
+    n_pending = pending.count()
+    fan_out = 3 ** n * max(1, d_masks.count("array("))
     parts = []
     while True:
         final = width >= span
@@ -121,6 +126,8 @@ def knn(queries: DataFrame, donors: DataFrame, dims: list[str], k: int, *,
               .withColumn("_s", F.col("_qm").bitwiseAND(F.col("_dm")))
               .where(F.col("_s") != 0)
               .withColumn("_cell", F.expr(_cell_sql(n, "_d", width))))
+        if n_pending * fan_out <= BROADCAST_ROWS:
+            qe = F.broadcast(qe)
         cand = qe.join(de.drop("_s"), [GROUP, "_qm", "_dm", "_cell"])
         if exclude_self:
             cand = cand.where(F.col("_qid") != F.col("_did"))
@@ -142,7 +149,8 @@ def knn(queries: DataFrame, donors: DataFrame, dims: list[str], k: int, *,
         done = found.where(ok).select(GROUP, "_qid")
         parts.append(top.join(done, [GROUP, "_qid"], "left_semi"))
         pending = pending.join(done, [GROUP, "_qid"], "left_anti").checkpoint()
-        if pending.isEmpty():
+        n_pending = pending.count()
+        if n_pending == 0:
             break
         width *= 2.0
     out = parts[0]
