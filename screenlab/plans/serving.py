@@ -30,7 +30,7 @@ from .requests import REQUEST_KEY, coerce, distinct_requests
 
 MAX_SPECS = 10_000
 
-# The five records the original notebooks probe the served model with:
+# Five example records for spot-checking the served model:
 # glucose, insulin, bmi, age.
 PROBE_RECORDS = [
     (148.0, 0.0, 33.6, 50),
