@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 GROUP = "_grp"
 # Largest exploded query side (queries x neighbour cells x donor patterns)
 # that is broadcast instead of shuffling the donors.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 100_000
 
 
 def _mask_sql(dims: list[str], prefix: str) -> str:
