@@ -318,6 +318,7 @@ def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> Boos
     work = (collapsed.repartition(_partitions_for(stats["rows"] or 0))
             .withColumn("_m", F.lit(base_margin)).persist())
     trees: list[Tree] = []
+    previous = None
     grad_hess = F.expr("_w * (1.0 / (1.0 + exp(-_m)) - _y) AS _g"), \
         F.expr("_w * (1.0 / (1.0 + exp(-_m))) * (1.0 - 1.0 / (1.0 + exp(-_m))) AS _h")
     explode_bins = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(b).alias("b"))
@@ -339,16 +340,22 @@ def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> Boos
                 hist = (work.select(route, *grad_hess, explode_bins)
                         .where(F.col("_n").isin(open_nodes))
                         .groupBy("_n", "_e.f", "_e.b").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h"))
-                        .toPandas())
+                        .toArrow())
+                if previous is not None:
+                    # the histogram above materialised this round's cache
+                    previous.unpersist()
+                    previous = None
                 index = {nid: i for i, nid in enumerate(open_nodes)}
                 g = np.zeros((len(open_nodes), nf, width))
                 h = np.zeros((len(open_nodes), nf, width))
-                if len(hist):
-                    ni = hist["_n"].map(index).to_numpy()
-                    fi = hist["f"].to_numpy()
-                    bi = hist["b"].to_numpy() + 1
-                    np.add.at(g, (ni, fi, bi), hist["g"].to_numpy())
-                    np.add.at(h, (ni, fi, bi), hist["h"].to_numpy())
+                if hist.num_rows:
+                    lookup = np.full(max(open_nodes) + 1, -1, dtype=np.int64)
+                    lookup[np.array(open_nodes)] = np.arange(len(open_nodes))
+                    ni = lookup[hist.column("_n").to_numpy()]
+                    fi = hist.column("f").to_numpy()
+                    bi = hist.column("b").to_numpy() + 1
+                    np.add.at(g, (ni, fi, bi), hist.column("g").to_numpy())
+                    np.add.at(h, (ni, fi, bi), hist.column("h").to_numpy())
                 gain, best, hr_best, gt, ht = best_splits(g, h, n_bins, p)
                 next_open = []
                 for nid, i in index.items():
@@ -375,11 +382,11 @@ def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> Boos
             if (rnd + 1) % p.checkpoint_every == 0:
                 nxt = nxt.checkpoint(eager=True)
             nxt = nxt.persist()
-            nxt.count()
-            work.unpersist()
-            work = nxt
+            previous, work = work, nxt
     finally:
         work.unpersist()
+        if previous is not None:
+            previous.unpersist()
     return BoostedTreesModel(features, cuts, base_margin, trees, p)
 
 
