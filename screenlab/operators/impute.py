@@ -16,17 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_text, write_text
-from .profile import column_stats, to_long
-from .quantiles import exact_quantiles, quantile_col
+from .profile import describe
+from .quantiles import quantile_col
 
 
 def fill_statistics(df: DataFrame, cols: list[str], rules: dict[str, str]) -> DataFrame:
     """One row per column: its rule, observed and missing counts, mean,
     exact median, and the fill value the rule picks."""
-    stats = column_stats(df, cols)
-    med = exact_quantiles(to_long(df, cols), ["column_name"], "value", [0.5]).drop("n")
+    out = describe(df, cols, probs=[0.5])
     rule_rows = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(rules[c]))])
-    out = stats.join(med, on="column_name", how="left").orderBy("_pos")
     fill = rule_rows[F.col("column_name")]
     return out.select(
         "column_name", fill.alias("fill"),

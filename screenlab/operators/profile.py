@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .quantiles import approx_quantiles, exact_quantiles, quantile_col
+import math
+
+from .quantiles import quantile_col
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -35,48 +37,63 @@ def _wide_to_long(wide: DataFrame, group_cols: list[str], cols: list[str],
             .select(*group_cols, "_e.*"))
 
 
-def column_stats(df: DataFrame, cols: list[str], group_cols: list[str] | None = None) -> DataFrame:
-    """Per (group, column): n_rows, n_missing, count, mean, std, min, max.
-
-    NULL counts as missing; convert NaN beforehand.  ``std`` is the sample
-    standard deviation, NULL below two values.
-    """
-    group_cols = group_cols or []
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"count__{c}"),
-                 F.avg(x).alias(f"mean__{c}"),
-                 F.stddev_samp(x).alias(f"std__{c}"),
-                 F.min(x).alias(f"min__{c}"),
-                 F.max(x).alias(f"max__{c}")]
-    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
-    wide = grouped.agg(*aggs)
-    wide = wide.withColumns({f"rows__{c}": F.col("_rows") for c in cols})
-    long = _wide_to_long(wide, group_cols, cols, ["rows", "count", "mean", "std", "min", "max"])
-    return (long.withColumnRenamed("rows", "n_rows")
-            .withColumn("n_missing", F.col("n_rows") - F.col("count")))
-
-
 def describe(df: DataFrame, cols: list[str], group_cols: list[str] | None = None,
              probs: list[float] = QUARTILES, exact: bool = True,
              rank_error: float = 0.001) -> DataFrame:
-    """Summary per (group, column): counts, mean, std, min, quantiles, max.
-
-    With ``exact`` the quantiles interpolate linearly between ranks; otherwise
-    they are observed values within ``rank_error`` of the wanted rank.
+    """Summary per (group, column): rows, missing, count, mean, std, min,
+    quantiles and max, from a single aggregation pipeline.
+
+    With ``exact`` everything comes from value counts: one partial aggregate
+    turns rows into ``(group, column, value, count)``, a window over each
+    group's distinct values accumulates ranks, and a last aggregate yields
+    the moments and the values at the wanted ranks (quantiles interpolate
+    linearly).  Otherwise one aggregate computes the moments and sketch
+    quantiles within ``rank_error``.  ``std`` is the sample standard
+    deviation, NULL below two values; NULL values count as missing.
     """
     group_cols = group_cols or []
-    stats = column_stats(df, cols, group_cols)
-    long = to_long(df, cols, group_cols)
     keys = [*group_cols, "column_name"]
-    if exact:
-        qs = exact_quantiles(long, keys, "value", probs)
-    else:
-        qs = approx_quantiles(long, keys, "value", probs, rank_error)
-    qs = qs.drop("n")
-    out = stats.join(qs, on=keys, how="left")
-    return out.orderBy(*group_cols, "_pos").drop("_pos")
+    position = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    long = to_long(df, cols, group_cols)
+    v = F.col("value")
+    if not exact:
+        accuracy = int(math.ceil(1.0 / rank_error)) * 2
+        out = long.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.percentile_approx(v, list(map(float, probs)), accuracy).alias("_qs"))
+        out = out.select(*keys, "n_rows", (F.col("n_rows") - F.col("count")).alias("n_missing"), "count",
+                         "mean", "std", "min", "max",
+                         *[F.col("_qs")[i].alias(quantile_col(p)) for i, p in enumerate(probs)])
+        return out.withColumn("_pos", position[F.col("column_name")]).orderBy(*group_cols, "_pos").drop("_pos")
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    observed = F.when(v.isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    ranked = (counts.withColumn("_obs", observed)
+              .withColumn("_end", F.sum("_obs").over(ordered))
+              .withColumn("_n", F.sum("_obs").over(whole))
+              .withColumn("_start", F.col("_end") - F.col("_obs")))
+    aggs = [F.sum("_cnt").alias("n_rows"), F.first("_n").alias("count"),
+            F.sum(v * F.col("_obs")).alias("_s1"), F.sum(v * v * F.col("_obs")).alias("_s2"),
+            F.min(v).alias("min"), F.max(v).alias("max")]
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        real = F.col("_obs") > 0
+        aggs.append(F.max(F.when(real & (F.col("_start") <= lo) & (lo < F.col("_end")), v)).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(real & (F.col("_start") <= hi) & (hi < F.col("_end")), v)).alias(f"_hi{i}"))
+        aggs.append(F.max(F.when(F.col("_n") > 0, pos - lo)).alias(f"_fr{i}"))
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    n = F.col("count")
+    mean = F.when(n > 0, F.col("_s1") / n)
+    var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)))
+    quantiles = [(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(quantile_col(p))
+                 for i, p in enumerate(probs)]
+    out = picked.select(*keys, F.col("n_rows").cast("bigint").alias("n_rows"),
+                        (F.col("n_rows") - n).cast("bigint").alias("n_missing"), n.cast("bigint").alias("count"),
+                        mean.alias("mean"), F.sqrt(var).alias("std"), "min", "max", *quantiles)
+    return out.withColumn("_pos", position[F.col("column_name")]).orderBy(*group_cols, "_pos").drop("_pos")
 
 
 def describe_table(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:

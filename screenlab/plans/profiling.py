@@ -118,8 +118,9 @@ def class_means_after_median_fill(spark: SparkSession, folder: str) -> DataFrame
 def describe_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Feature summaries per clinic after zero replacement, with region and type."""
     rules = load_rules(spark, folder)
-    cur = current_screenings(spark, folder, ["site_code", *rules.measures]).select(KEY, "site_code", *rules.measures)
-    zeroed = clean.zero_to_null(cur, rules)
+    cur = current_screenings(spark, folder, ["site_code", *rules.features])
+    zeroed = cur.select("site_code", *[clean.missing_value(cur, c, rules.rule(c).zero_means_missing).alias(c)
+                                       for c in rules.features])
     d = prof.describe(zeroed, rules.features, group_cols=["site_code"], probs=[0.5])
     sites = read_table(spark, folder, "sites").select("site_code", "region", "site_type")
     return d.join(sites, "site_code", "left").select(
