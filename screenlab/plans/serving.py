@@ -22,7 +22,7 @@ from ..ml.zoo import fit_family
 from ..operators import resample
 from ..operators.clean import zero_to_null
 from ..operators.impute import FillValues
-from ..session import path_exists, save_text_marker, work_path
+from ..session import path_exists, work_path, write_text
 from ..sources.tables import read_table
 from .modeling import split_rows
 from .prepare import KEY, current_screenings, fill_rules, labelled_rows, load_rules
@@ -87,7 +87,7 @@ def train_and_save_served(spark: SparkSession, folder: str, model_dir: str | Non
     path = model_dir or served_model_dir(spark, folder)
     model.save(spark, path)
     fills.save(spark, path)
-    save_text_marker(spark, path + "/spec.json", json.dumps({"spec_id": spec.spec_id, "params": spec.params}))
+    write_text(spark, path + "/spec.json", json.dumps({"spec_id": spec.spec_id, "params": spec.params}))
     return path, test
 
 

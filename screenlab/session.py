@@ -145,7 +145,3 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
-
-def save_text_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file; alias of :func:`write_text` for markers."""
-    write_text(spark, path, text)
