@@ -88,14 +88,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     first[offsets[:-1][filled]] = inside[offsets[:-1][filled]]
     last[offsets[1:][filled] - 1] = inside[offsets[1:][filled] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = mix(_range_hashes((_LOWER if lower else _SAME)[data] + np.uint64(1), starts, ends, _BYTE_BASE))
+    hashes = mix(range_hashes((_LOWER if lower else _SAME)[data] + np.uint64(1), starts, ends, _BYTE_BASE))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def window_hashes(units: np.ndarray, size: int, base: int = _WORD_BASE) -> np.ndarray:
     """A hash of every run of ``size`` consecutive units (none if there are fewer)."""
     starts = np.arange(max(0, len(units) - size + 1))
-    return mix(_range_hashes(units, starts, starts + size, base))
+    return mix(range_hashes(units, starts, starts + size, base))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -121,7 +121,7 @@ def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[base]
 
 
-def _range_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BYTE_BASE) -> np.ndarray:
     """Polynomial hashes of unit ranges, from differences of one running sum."""
     up, down = _powers(base, len(units) + 1)
     total = np.zeros(len(units) + 1, dtype=np.uint64)

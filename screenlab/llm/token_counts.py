@@ -1,134 +1,68 @@
 """Exact token counts under a byte-level BPE vocabulary.
 
-Pre-tokens are merged in batches.  All symbols of a batch lie in one flat
-array with the number of the pre-token each belongs to.  In every round each
-pre-token merges all occurrences of its lowest-ranked pair at once; a
-pre-token without a known pair is finished, and its symbols are its tokens.
-Counts of pieces already seen are remembered up to a fixed number of entries.
+Texts are cut before every space that opens a pre-token.  Chunks not seen
+before are split into pre-tokens, which are merged together in flat arrays;
+the counts of chunks are remembered up to a fixed number of entries.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import re
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlab.llm.pair_merges import PairMerges, vocabulary_path
 from screenlab.llm.texts import map_slices
 from screenlab.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 REMEMBERED = 400_000
-NO_RANK = np.iinfo(np.int64).max
 
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# A space before a visible character always opens a new pre-token.
 LOOSE_SPACE = re.compile(r" (?!\S)")
 OPENING_SPACE = re.compile(r" (?=\S)")
 
 
-def vocabulary_path(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def byte_symbols() -> dict[str, int]:
-    """The printable character by which byte-level vocabularies write each byte:
-    itself where it is printable Latin-1, else the next free one from U+0100."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
-class MergeTable:
-    """Token counts of texts, from the vocabulary's JSON description."""
-
+class TokenCounter:
     def __init__(self, description: str):
-        model = json.loads(description)
-        vocabulary = model["model"]["vocab"]
-        self.specials = [t["content"] for t in model["added_tokens"]]
-        self.size = max(vocabulary.values()) + 1
-        self.byte_ids = np.zeros(256, dtype=np.int64)
-        for symbol, byte in byte_symbols().items():
-            self.byte_ids[byte] = vocabulary[symbol]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
-        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=np.int64)
-        merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks, self.merged = keys[order], order, merged[order]
-        self.split_specials = re.compile("|".join(map(re.escape, self.specials))) if self.specials else None
+        self.merges = PairMerges(description)
+        self.special = re.compile("|".join(map(re.escape, self.merges.specials)) or r"(?!)")
         self.known: dict[str, int] = {}
 
-    def merge(self, pieces: list[bytes]) -> np.ndarray:
-        """The number of tokens of each pre-token."""
-        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        counts = np.zeros(len(pieces), dtype=np.int64)
-        symbols = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        owner = np.repeat(np.arange(len(pieces)), lengths)
-        while len(symbols):
-            key = np.full(len(symbols), -1, dtype=np.int64)
-            paired = owner[1:] == owner[:-1]
-            key[:-1][paired] = symbols[:-1][paired] * self.size + symbols[1:][paired]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
-            heads = np.flatnonzero(np.r_[True, ~paired])
-            spans = np.diff(np.r_[heads, len(symbols)])
-            best = np.minimum.reduceat(rank, heads)
-            done = best == NO_RANK
-            counts[owner[heads[done]]] = spans[done]
-            hit = (rank == np.repeat(best, spans)) & (rank != NO_RANK)
-            hit = _alternate(hit)
-            symbols = np.where(hit, self.merged[at], symbols)
-            stay = np.repeat(~done, spans)
-            stay[1:] &= ~hit[:-1]
-            symbols, owner = symbols[stay], owner[stay]
-        return counts
-
-    def learn(self, chunks: set[str]) -> None:
-        """Count unseen chunks: cut them into pre-tokens and merge each distinct one."""
-        parts = [PRE_TOKEN.findall(chunk) for chunk in chunks]
-        distinct = {p: i for i, p in enumerate({p for row in parts for p in row})}
-        counts = self.merge([p.encode() for p in distinct]).tolist()
-        self.known.update((chunk, sum(counts[distinct[p]] for p in row)) for chunk, row in zip(chunks, parts))
-
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text; a special string counts as its one token."""
         rows, extra = [], []
         for text in texts:
-            segments = self.split_specials.split(text) if self.split_specials else [text]
+            segments = self.special.split(text)
             extra.append(len(segments) - 1)
-            rows.append([chunk for segment in segments for chunk in _chunks(segment)])
+            rows.append([chunk for segment in segments for chunk in chunks(segment)])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        seen: set[str] = set().union(*rows)
-        self.learn(seen - self.known.keys())
+        self._learn(set().union(*rows) - self.known.keys())
         return [more + sum(map(self.known.__getitem__, row)) for more, row in zip(extra, rows)]
 
+    def _learn(self, unseen: set[str]) -> None:
+        """Count unseen chunks; letters after one space are a single pre-token."""
+        whole = [chunk for chunk in unseen if chunk[1:].isalpha() and chunk[0] == " "]
+        split = {chunk: PRE_TOKEN.findall(chunk) for chunk in unseen.difference(whole)}
+        parts = list({part for row in split.values() for part in row}.union(whole))
+        counts = dict(zip(parts, self.merges.merge([part.encode() for part in parts])[1].tolist()))
+        self.known.update((chunk, counts[chunk]) for chunk in whole)
+        self.known.update((chunk, sum(map(counts.__getitem__, row))) for chunk, row in split.items())
+
 
-def _chunks(text: str) -> list[str]:
+def chunks(text: str) -> list[str]:
     """Cut a text before every space that opens a pre-token.  The space stays
     with its chunk, as a space at the front changes a word's tokens."""
-    if not text:
-        return []
     parts = OPENING_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-    first, rest = parts[0], [" " + part for part in parts[1:]]
-    return [first, *rest] if first else rest
-
-
-def _alternate(hit: np.ndarray) -> np.ndarray:
-    """In runs of overlapping pairs (as in "aaaa") keep the first, third, ... one."""
-    if not (hit[1:] & hit[:-1]).any():
-        return hit
-    index = np.arange(len(hit))
-    opened = np.maximum.accumulate(np.where(hit & ~np.r_[False, hit[:-1]], index, 0))
-    return hit & ((index - opened) % 2 == 0)
+    rest = [" " + part for part in parts[1:]]
+    return [parts[0], *rest] if parts[0] else rest
 
 
 def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -141,15 +75,15 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     with open(vocabulary, encoding="utf-8") as file:
         description = documents.sparkSession.sparkContext.broadcast(file.read())
-    tables: list[MergeTable] = []
+    counters: list[TokenCounter] = []
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not tables:
-            tables.append(MergeTable(description.value))
+        if not counters:
+            counters.append(TokenCounter(description.value))
         texts = [t or "" for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()),
-             pa.array(tables[0].count(texts), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+             pa.array(counters[0].count(texts), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     return map_slices(documents.select(F.col("doc_id").cast("long"), "text"), work,
                       "doc_id long, n_bytes long, n_tokens long")

@@ -7,7 +7,8 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from screenlab.llm.token_counts import count_tokens, vocabulary_path
+from screenlab.llm.pair_merges import vocabulary_path
+from screenlab.llm.token_counts import count_tokens
 
 VOCABULARY = "byte_bpe_50k.json"
 
