@@ -5,10 +5,11 @@ Texts that agree on all minima of a band are candidates; their signatures, then
 their full sets decide.  Links join documents into components.
 
 Large groups of copies are never compared pair by pair.  Equal sets are merged
-first.  Then every bucket's members are only compared with one member, another
-one in each band, which joins nearly all that belongs together.  What is left
-are buckets that hold several components: there, and only between components,
-all members' signatures are compared.
+first.  Then every bucket's members are only compared with two of them: a random
+one, and the one that shares most buckets with others, as that is the least
+edited copy and most like the rest.  This joins nearly all that belongs
+together.  What is left are buckets that hold several components: there, and
+only between components, all members' signatures are compared.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from screenlab.sources.tables import read_table
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 BANDS, BAND_MINIMA = 24, 6
-MINIMA = BANDS * BAND_MINIMA
-# Five standard deviations of the signature's estimate below the threshold.
-SIGNATURE_MARGIN = 0.15
+# The bands use the first half of the minima; comparisons use all.
+MINIMA = 2 * BANDS * BAND_MINIMA
+# Four standard deviations of the signature's estimate at the threshold.
+SIGNATURE_MARGIN = 0.084
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -74,7 +76,7 @@ def _summarise(batch: pa.RecordBatch) -> pa.RecordBatch:
     total = np.zeros(len(keys) + 1, dtype=np.uint64)
     np.cumsum(mix(keys), out=total[1:])
     weights = np.uint64(0x9E3779B97F4A7C15) ** np.arange(BAND_MINIMA, dtype=np.uint64)
-    bands = mix((minima.reshape(-1, BANDS, BAND_MINIMA) * weights).sum(axis=2, dtype=np.uint64)
+    bands = mix((minima[:, :BANDS * BAND_MINIMA].reshape(-1, BANDS, BAND_MINIMA) * weights).sum(axis=2, dtype=np.uint64)
                 + np.arange(BANDS, dtype=np.uint64))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
@@ -160,9 +162,12 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     first = equal.select(F.col("first").alias("doc_id"))
 
     members = known.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("centre")).where("n > 1")
-    members = stored(members.join(shared, "bucket").select("bucket", "doc_id", "centre"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    crowd = members.groupBy("doc_id").agg(F.sum("n").alias("crowd"))
+    centres = members.join(crowd, "doc_id").groupBy("bucket").agg(
+        F.array(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")),
+                F.max_by("doc_id", F.struct("crowd", "doc_id"))).alias("centres"))
     candidates = members.select("doc_id").distinct()
     minima = known.join(candidates, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
     sets = stored(map_slices(rows.join(candidates, "doc_id", "left_semi"), _sets, "doc_id long, shingles binary")
@@ -171,8 +176,8 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     def confirmed(pairs: DataFrame) -> DataFrame:
         return stored(_with_both(pairs, sets, "shingles").mapInPandas(_linked, "a long, b long"), "links")
 
-    stars = members.where("doc_id <> centre").select(F.greatest("doc_id", "centre").alias("a"),
-                                                     F.least("doc_id", "centre").alias("b")).distinct()
+    stars = (members.join(centres, "bucket").select("doc_id", F.explode("centres").alias("centre")).where("doc_id <> centre")
+             .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct())
     links = confirmed(_with_both(stars, minima, "signature").mapInPandas(_agreement, "a long, b long"))
     found = stored(connected_components(links), "found")
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
