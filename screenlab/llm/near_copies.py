@@ -113,7 +113,7 @@ def _linked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _across(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In each bucket, pairs of different components whose signatures agree well
-    enough.  Rows come sorted by bucket; one that ends a batch may go on in the next."""
+    enough.  A pair is only found in the first bucket that both are in.  Rows come sorted by bucket; one that ends a batch may go on in the next."""
     held = None
     for rows in batches:
         rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
@@ -127,12 +127,14 @@ def _across(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _compare(bucket: pd.DataFrame) -> pd.DataFrame:
     minima = np.frombuffer(b"".join(bucket["signature"]), np.uint8).reshape(-1, MINIMA)
     ids, owners = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
+    bands, here = np.stack(bucket["bands"]), bucket["bucket"].iloc[0]
     found = [np.zeros((0, 2), dtype=np.int64)]
     # Members of the largest component need no comparison among themselves.
     names, sizes = np.unique(owners, return_counts=True)
     for i in np.flatnonzero(owners != names[np.argmax(sizes)]):
-        other = np.flatnonzero((owners != owners[i]))
+        other = np.flatnonzero(owners != owners[i])
         near = other[(minima[other] == minima[i]).mean(axis=1) >= LEAST_PERCENT / 100 - SIGNATURE_MARGIN]
+        near = near[bands[i, np.argmax(bands[near] == bands[i], axis=1)] == here]
         found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pd.DataFrame(pairs, columns=["a", "b"])
@@ -169,8 +171,9 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
         F.array(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")),
                 F.max_by("doc_id", F.struct("crowd", "doc_id"))).alias("centres"))
     candidates = members.select("doc_id").distinct()
-    minima = known.join(candidates, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
-    sets = stored(map_slices(rows.join(candidates, "doc_id", "left_semi"), _sets, "doc_id long, shingles binary")
+    minima = known.join(candidates, "doc_id", "left_semi").select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
+    # The candidates grow with the corpus, so they are never broadcast.
+    sets = stored(map_slices(rows.join(candidates.hint("merge"), "doc_id", "left_semi"), _sets, "doc_id long, shingles binary")
                   .dropDuplicates(["doc_id"]), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlab.llm.shared_keys import (KEYS, anchors, contains, covered, gather, into_blocks, least_runs, pack_keys,
-                                       repeated_keys, with_replies)
+from screenlab.llm.shared_keys import (KEYS, anchors, contains, covered, gather, into_blocks, least_runs, narrow,
+                                       pack_keys, repeated_keys, with_replies)
 from screenlab.llm.texts import range_hashes, text_bytes, window_hashes
 from screenlab.sources.tables import read_table
 
@@ -31,7 +31,7 @@ WIDTH = STRING_BYTES - RUN_BYTES + 1
 # Never part of UTF-8 text.
 SEPARATOR = 0xFF
 
-PIECES = "part long, block long, keys binary, docs binary, sizes binary, bytes binary"
+PIECES = "part long, block long, docs binary, sizes binary, bytes binary"
 VERDICTS = "block long, keys binary, sizes binary, earlier binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -71,14 +71,28 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def by_beginning(text: np.ndarray, length: int) -> np.ndarray:
+    """The places of a text, sorted by at least ``length`` bytes from there on."""
+    padded = np.r_[text, np.full(8, SEPARATOR, np.uint8)]
+    eight = np.lib.stride_tricks.as_strided(padded, (len(text), 8), (1, 1))
+    keys, known = np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64), 8
+    while True:
+        order = np.argsort(keys)
+        if known >= length:
+            return order
+        # Places that agree so far are told apart by what follows.
+        ranked = keys[order]
+        rank = np.empty(len(text), dtype=np.uint64)
+        rank[order] = np.cumsum(np.r_[True, ranked[1:] != ranked[:-1]])
+        following = np.r_[rank[known:], np.zeros(min(known, len(text)), np.uint64)]
+        keys, known = rank << np.uint64(32) | following, 2 * known
+
+
 def alike(text: np.ndarray, length: int) -> np.ndarray:
     """For every place in ``text`` the number of its group: places have the same one
     if the ``length`` bytes from there are equal and free of separators.  A place
     without an equal has -1.  The text begins with a separator."""
-    padded = np.r_[text, np.full(length + 8, SEPARATOR, np.uint8)]
-    eight = np.lib.stride_tricks.as_strided(padded, (len(text) + length, 8), (1, 1))
-    eight = np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
-    order = np.lexsort([eight[step:step + len(text)] for step in range(length // 8 * 8, -1, -8)])
+    order = by_beginning(text, length)
     rank = np.empty(len(text), dtype=np.int64)
     rank[order] = np.arange(len(text))
     transform = text[order - 1]
@@ -103,12 +117,12 @@ def alike(text: np.ndarray, length: int) -> np.ndarray:
 
 def _compare(rows: pa.Table) -> pa.Table:
     """Which strings of each piece begin in a document before the piece's own."""
-    keys, docs, sizes, data = (
-        [np.frombuffer(raw, kind) for raw in rows[name].to_pylist()]
-        for name, kind in (("keys", "u8"), ("docs", "i8"), ("sizes", "i4"), ("bytes", "u1")))
-    every, owner, size, text = (np.concatenate(column) for column in (keys, docs, sizes, data))
+    docs, sizes, data = ([np.frombuffer(raw, kind) for raw in rows[name].to_pylist()]
+                         for name, kind in (("docs", "i8"), ("sizes", "i4"), ("bytes", "u1")))
+    owner, size, text = (np.concatenate(column) for column in (docs, sizes, data))
     lengths = size + STRING_BYTES
     starts = np.cumsum(lengths) - lengths
+    every = range_hashes(text + np.uint64(1), starts, starts + lengths - 1)
     # Equal pieces go in once, with their first document.
     order = np.lexsort((owner, every))
     first = np.r_[True, every[order][1:] != every[order][:-1]]
@@ -128,7 +142,8 @@ def _compare(rows: pa.Table) -> pa.Table:
     at = np.cumsum(chosen_sizes) - chosen_sizes
     found = earliest[ranges(at[piece], size.astype(np.int64))] < np.repeat(owner, size)
     cuts = np.cumsum([own.sum() for own in sizes])[:-1]
-    return pa.table({"block": rows["block"], "keys": rows["keys"], "sizes": rows["sizes"],
+    keys = np.split(every, np.cumsum(list(map(len, sizes)))[:-1])
+    return pa.table({"block": rows["block"], "keys": pa.array([own.tobytes() for own in keys], pa.binary()), "sizes": rows["sizes"],
                      "earlier": pa.array([own.tobytes() for own in np.split(found, cuts)], pa.binary())})
 
 
@@ -158,12 +173,12 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     def send_runs(rows: pa.Table) -> pa.Table:
         found = cut_pieces(rows["text"])
         places = anchors(found.runs, least_runs(found.runs, WIDTH) if len(found.runs) >= WIDTH else found.runs[:0], WIDTH)
-        return pack_keys(rows["block"][0].as_py(), found.runs[places], parts)
+        return pack_keys(rows["block"][0].as_py(), found.runs[places], parts, "u4")
 
     def send_pieces(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found = cut_pieces(rows["text"])
         run = found.least[np.cumsum(found.sizes) - found.sizes]
-        near = np.flatnonzero(contains(gather(replies, "u8"), run))
+        near = np.flatnonzero(contains(gather(replies, "u4"), narrow(run)))
         docs = _ids(rows)[found.owner]
         near = near[_first_of_each(found.keys[near], docs[near])]
         part = (run[near] % np.uint64(parts)).astype(np.int64)
@@ -175,10 +190,10 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
             lengths = found.sizes[group] + STRING_BYTES
             text = padded[ranges(found.starts[group], lengths)]
             text[np.cumsum(lengths) - 1] = SEPARATOR
-            out.append((found.keys[group].tobytes(), docs[group].tobytes(), found.sizes[group].astype("i4").tobytes(), text.tobytes()))
-        columns = [pa.array(list(c), pa.binary()) for c in (zip(*out) if out else [[]] * 4)]
+            out.append((docs[group].tobytes(), found.sizes[group].astype("i4").tobytes(), text.tobytes()))
+        columns = [pa.array(list(c), pa.binary()) for c in (zip(*out) if out else [[]] * 3)]
         return pa.table([pa.array(names, pa.int64()), pa.array([rows["block"][0].as_py()] * len(names), pa.int64()), *columns],
-                        ["part", "block", "keys", "docs", "sizes", "bytes"])
+                        ["part", "block", "docs", "sizes", "bytes"])
 
     def remove(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found, docs = cut_pieces(rows["text"]), _ids(rows)
@@ -204,7 +219,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         return pa.table([rows["doc_id"], *(pa.array(list(c), kind) for c, kind in zip(zip(*out), kinds))],
                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    near = repeated_keys(blocks.groupBy("block").applyInArrow(send_runs, KEYS), "u8")
+    near = repeated_keys(blocks.groupBy("block").applyInArrow(send_runs, KEYS), "u4")
     pieces = with_replies(blocks, near, send_pieces, PIECES)
     return with_replies(blocks, pieces.groupBy("part").applyInArrow(_compare, VERDICTS), remove, RESULT)
 

@@ -15,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlab.llm.shared_keys import (anchors, contains, covered, gather, into_blocks, least_runs, pack_keys, repeated_keys,
-                                       with_replies)
-from screenlab.llm.shared_keys import KEYS
+from screenlab.llm.shared_keys import (KEYS, anchors, contains, covered, gather, into_blocks, least_runs, narrow, pack_keys,
+                                       repeated_keys, with_replies)
 from screenlab.llm.texts import Words, find_words, text_bytes, window_hashes
 from screenlab.sources.tables import read_table
 
@@ -56,11 +55,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         _, _, runs, least, inside = _windows(rows["text"])
         places = anchors(runs, least, WIDTH)
         used = np.unique(least[inside])
-        return pack_keys(rows["block"][0].as_py(), runs[places][contains(used, runs[places])], parts)
+        return pack_keys(rows["block"][0].as_py(), runs[places][contains(used, runs[places])], parts, "u4")
 
     def send_edges(rows: pa.Table, replies: pa.Table) -> pa.Table:
         _, words, _, least, inside = _windows(rows["text"])
-        near = inside & contains(gather(replies, "u8"), least)
+        near = inside & contains(gather(replies, "u4"), narrow(least))
         edges = window_hashes(words.hashes, PASSAGE_WORDS)[near]
         return pack_keys(rows["block"][0].as_py(), edges, parts)
 
@@ -82,7 +81,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         columns = [pa.array(list(c), kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(), spans))]
         return pa.table([rows["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "spans"])
 
-    near = repeated_keys(blocks.groupBy("block").applyInArrow(send_runs, KEYS), "u8")
+    near = repeated_keys(blocks.groupBy("block").applyInArrow(send_runs, KEYS), "u4")
     repeated = repeated_keys(with_replies(blocks, near, send_edges, KEYS), "u8")
     return with_replies(blocks, repeated, remove, RESULT)
 

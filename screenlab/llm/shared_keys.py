@@ -55,10 +55,16 @@ def anchors(hashes: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(~least_runs(padded, width) == hashes)
 
 
-def pack_keys(block: int, keys: np.ndarray, parts: int) -> pa.Table:
+def narrow(keys: np.ndarray) -> np.ndarray:
+    """The upper half of each key: enough to choose what to look at more closely."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
+def pack_keys(block: int, keys: np.ndarray, parts: int, key_type: str = "u8") -> pa.Table:
     """One row per part with the distinct keys of a block, and which occur more than once."""
     keys, counts = np.unique(keys, return_counts=True)
     part = (keys % np.uint64(parts)).astype(np.int64)
+    keys = narrow(keys) if key_type == "u4" else keys
     order = np.argsort(part, kind="stable")
     names, starts = np.unique(part[order], return_index=True)
     groups = np.split(order, starts[1:]) if len(names) else []
@@ -76,7 +82,7 @@ def repeated_keys(packed: DataFrame, key_type: str) -> DataFrame:
         every = np.concatenate(keys)
         names, counts = np.unique(every, return_counts=True)
         wanted = np.union1d(names[counts > 1], every[np.concatenate(often)])
-        found = [own[np.isin(own, wanted, assume_unique=True)].tobytes() for own in keys]
+        found = [own[contains(wanted, own)].tobytes() for own in keys]
         return pa.table({"block": rows["block"], "keys": pa.array(found, pa.binary())})
 
     return packed.groupBy("part").applyInArrow(compare, REPEATED)
