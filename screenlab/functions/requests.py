@@ -11,6 +11,7 @@ batches; everything after it is built from Spark column expressions.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ _FIELD_TYPE = T.StructType([T.StructField("kind", T.StringType()), T.StructField
 BODY_TYPE = T.StructType([T.StructField("ok", T.BooleanType())] + [T.StructField(f, _FIELD_TYPE) for f in FIELDS])
 
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 class _Number(str):
     """A JSON number kept as the literal text it was written with."""
 
@@ -34,20 +38,36 @@ def _reject_constant(name: str):
 _DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
-def _compact(v) -> str:
-    if isinstance(v, _Number):
-        return str(v)
-    if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if v is None:
-        return "null"
-    if isinstance(v, list):
-        return "[" + ",".join(_compact(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
+def _compact(value) -> str:
+    """Compact JSON; numbers keep their literals, and depth costs no recursion."""
+    out, waiting = [], [value]
+    while waiting:
+        v = waiting.pop()
+        if isinstance(v, _Markup):
+            out.append(v.text)
+        elif isinstance(v, _Number):
+            out.append(str(v))
+        elif isinstance(v, list):
+            parts = [x for item in v for x in (_Markup(","), item)][1:]
+            waiting += [_Markup("]"), *reversed(parts), _Markup("[")]
+        elif isinstance(v, dict):
+            parts = [x for k, item in v.items() for x in (_Markup(","), k, _Markup(":"), item)][1:]
+            waiting += [_Markup("}"), *reversed(parts), _Markup("{")]
+        else:
+            out.append(json.dumps(v, ensure_ascii=False))
+    return "".join(out)
+
+
+class _Markup:
+    """A bracket, comma or colon between values."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _valid(text: str) -> str:
+    """Half of a surrogate pair is no character; it becomes U+FFFD."""
+    return _SURROGATE.sub("\ufffd", text)
 
 
 def _field(obj: dict, name: str):
@@ -59,10 +79,10 @@ def _field(obj: dict, name: str):
     if isinstance(v, _Number):
         return {"kind": "number", "text": str(v)}
     if isinstance(v, str):
-        return {"kind": "string", "text": v}
+        return {"kind": "string", "text": _valid(v)}
     if isinstance(v, bool):
         return {"kind": "boolean", "text": "true" if v else "false"}
-    return {"kind": "array" if isinstance(v, list) else "object", "text": _compact(v)}
+    return {"kind": "array" if isinstance(v, list) else "object", "text": _valid(_compact(v))}
 
 
 def parse_body_text(body: str | None) -> dict:
@@ -99,7 +119,7 @@ INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def _strip(text: F.Column) -> F.Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
 
 
 def coerce_float(kind: F.Column, text: F.Column) -> F.Column:

@@ -95,27 +95,17 @@ class Tree:
 
 
 def _bin_sql(tree: Tree, node: int, bins: list[str], leaf_fn) -> str:
-    """The tree as one SQL CASE expression over bin columns.
+    """The tree as one SQL CASE expression over bin columns (one JVM call).
 
-    Built as text so that a whole tree costs one call into the JVM."""
+    Missing values have bin -1, below every cut, so they only need a condition
+    where they go right."""
     if tree.feature[node] < 0:
         return leaf_fn(node)
     b = bins[tree.feature[node]]
     left = _bin_sql(tree, tree.left[node], bins, leaf_fn)
     right = _bin_sql(tree, tree.right[node], bins, leaf_fn)
-    missing = left if tree.default_left[node] else right
-    return f"(CASE WHEN {b} < 0 THEN {missing} WHEN {b} < {tree.cut_bin[node]} THEN {left} ELSE {right} END)"
-
-
-def _bin_sql(tree: Tree, node: int, bins: list[str], leaf_fn) -> str:
-    """The tree as one SQL CASE expression over bin columns (one JVM call)."""
-    if tree.feature[node] < 0:
-        return leaf_fn(node)
-    b = bins[tree.feature[node]]
-    left = _bin_sql(tree, tree.left[node], bins, leaf_fn)
-    right = _bin_sql(tree, tree.right[node], bins, leaf_fn)
-    missing = left if tree.default_left[node] else right
-    return f"(CASE WHEN {b} < 0 THEN {missing} WHEN {b} < {tree.cut_bin[node]} THEN {left} ELSE {right} END)"
+    present = "" if tree.default_left[node] else f"{b} >= 0 AND "
+    return f"(CASE WHEN {present}{b} < {tree.cut_bin[node]} THEN {left} ELSE {right} END)"
 
 
 class BoostedTreesModel:
@@ -227,7 +217,8 @@ def _binned(df: DataFrame, features: list[str], label: str, cuts: list[list[floa
     prepared = df.select(*[F.coalesce(F.col(f).cast("double"), nan).alias(f"_v{i}") for i, f in enumerate(features)],
                          F.col(label).cast("double").alias("_y"))
     bucketizer = Bucketizer(
-        splitsArray=[[float("-inf"), *c, float("inf")] for c in cuts],
+        # A feature without any value has no cuts; its one bin stays empty.
+        splitsArray=[[float("-inf"), *(c or [0.0]), float("inf")] for c in cuts],
         inputCols=[f"_v{i}" for i in range(len(features))],
         outputCols=[f"_k{i}" for i in range(len(features))], handleInvalid="keep")
     bucketed = bucketizer.transform(prepared)
@@ -280,8 +271,9 @@ def best_splits(g: np.ndarray, h: np.ndarray, n_bins: list[int], p: BoostParams)
     return best_gain, out, hr_keep, gt, ht
 
 
-def _partitions_for(rows: float) -> int:
-    return max(1, int(math.ceil(rows / 1_000_000)))
+def _partitions_for(spark: SparkSession, rows: float) -> int:
+    """As many tasks as can run at once, and more for large tables."""
+    return max(spark.sparkContext.defaultParallelism, int(math.ceil(rows / 1_000_000)))
 
 
 def fit_boosted_trees(df: DataFrame, features: list[str], label: str,
@@ -315,7 +307,7 @@ def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> Boos
     n, pos = float(stats["n"] or 0.0), float(stats["pos"] or 0.0)
     mean = min(max(pos / n if n else 0.5, 1e-6), 1 - 1e-6)
     base_margin = math.log(mean / (1 - mean))
-    work = (collapsed.repartition(_partitions_for(stats["rows"] or 0))
+    work = (collapsed.repartition(_partitions_for(spark, stats["rows"] or 0))
             .withColumn("_m", F.lit(base_margin)).persist())
     trees: list[Tree] = []
     previous = None
@@ -440,8 +432,10 @@ def first_split(df: DataFrame, features: list[str], label: str, p: BoostParams,
     best = cands.orderBy(F.desc("gain"), "pos", "threshold").limit(1)
     totals = df.where(F.lit(True)).agg(F.count(F.lit(1)).alias("n"), F.sum(g_row).alias("g"))
     root_leaf = leaf(F.coalesce(F.col("g"), F.lit(0.0)), F.col("n") * F.lit(h_row))
-    fallback = totals.select(F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("threshold"),
-                             F.lit(None).cast("double").alias("gain"), root_leaf.alias("left_leaf"),
+    # Without a split the best gain still tells how far it fell short.
+    fallback = totals.join(best.select("gain"), F.lit(True), "left").select(
+                             F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("threshold"),
+                             F.col("gain"), root_leaf.alias("left_leaf"),
                              F.lit(None).cast("double").alias("right_leaf"), F.lit(None).cast("bigint").alias("n_left"),
                              F.lit(None).cast("bigint").alias("n_right"), F.lit(1).alias("_rank"))
     chosen = best.where((F.col("gain") > 0) & (F.col("gain") >= F.lit(p.gamma))).select(

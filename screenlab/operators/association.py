@@ -44,7 +44,7 @@ def right_closed_bin(col: str, lo: float | None, hi: float | None, bins: int = B
     if hi == lo:
         return F.when(x.isNotNull(), F.lit(1))
     b = F.ceil(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo))
-    return F.when(x.isNotNull(), F.greatest(F.lit(1), b).cast("int"))
+    return F.when(x.isNotNull(), F.least(F.lit(bins), F.greatest(F.lit(1), b)).cast("int"))
 
 
 def chi2_pairs(df: DataFrame, cols: list[str], bins: int = BINS) -> DataFrame:

@@ -6,6 +6,8 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def curate_screenings(spark: SparkSession, folder: str, store_path: str | None =
     (as after a restart) leaves the view unchanged.
     """
     store = CuratedStore(spark, store_path or work_path(spark, "curated_screenings", unique=True))
-    store.merge(read_table(spark, folder, "screenings"), "feed-full")
+    store.merge(read_table(spark, folder, "screenings"), f"feed-{uuid.uuid4().hex}")
     return store.current(SCREENINGS_SCHEMA)
 
 

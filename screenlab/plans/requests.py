@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import requests as rq
 from ..session import ship_package
 from ..sources.tables import read_table
+from .prepare import current_screenings
 
 REQUEST_KEY = "request_id"
 
@@ -65,3 +66,30 @@ def request_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     counts = coerced.groupBy("channel", "error").agg(F.count(F.lit(1)).alias("n_requests"))
     per_channel = Window.partitionBy("channel")
     return counts.withColumn("share", F.col("n_requests") / F.sum("n_requests").over(per_channel))
+
+
+def score_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day, how old a patient's latest screening was when the patient was scored.
+
+    Requests and screenings of a patient are put in one order of time, in which
+    each request sees the last screening before it; no request is paired with all
+    of the patient's screenings.  Requests without a known patient are counted only.
+    """
+    reqs = distinct_requests(read_table(spark, folder, "score_requests").select(REQUEST_KEY, "channel", "received_at", "body"))
+    scored = coerce(reqs, [REQUEST_KEY, "channel", "received_at"]).where(F.col("error").isNull())
+    patients = read_table(spark, folder, "request_patients")
+    linked = scored.select(REQUEST_KEY, "channel", "received_at").join(patients, REQUEST_KEY, "left")
+    visits = current_screenings(spark, folder, ["patient_id", "recorded_at"]).select("patient_id", "recorded_at")
+    events = linked.where("patient_id is not null").select(
+        "patient_id", "channel", F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("visit")).unionByName(
+        visits.select("patient_id", F.lit(None).cast("string").alias("channel"), F.col("recorded_at").alias("at"),
+                      F.col("recorded_at").alias("visit")))
+    in_time = Window.partitionBy("patient_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = events.withColumn("visit", F.max("visit").over(in_time)).where("channel is not null").drop("patient_id")
+    unknown = linked.where("patient_id is null").select(
+        "channel", F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("visit"))
+    delay = (F.unix_micros("at") - F.unix_micros("visit")) / F.lit(1e6)
+    return (seen.unionByName(unknown).withColumn("delay", delay).groupBy("channel", F.to_date("at").alias("day"))
+            .agg(F.count("*").alias("n_scores"), F.count("delay").alias("n_matched"), F.avg("delay").alias("mean_delay"),
+                 F.percentile("delay", F.lit(0.5)).alias("median_delay"), F.percentile("delay", F.lit(0.95)).alias("p95_delay"),
+                 F.max("delay").alias("max_delay")))

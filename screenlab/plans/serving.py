@@ -30,14 +30,14 @@ from .requests import REQUEST_KEY, coerce, distinct_requests
 
 MAX_SPECS = 10_000
 
-# Five example records for spot-checking the served model:
-# glucose, insulin, bmi, age.
+# Made-up records for spot-checking the served model (glucose, insulin, bmi,
+# age): low, high and borderline values, one without insulin, one repeated.
 PROBE_RECORDS = [
-    (148.0, 0.0, 33.6, 50),
-    (89.0, 94.0, 28.1, 21),
-    (101.0, 180.0, 32.9, 63),
-    (121.0, 112.0, 26.2, 30),
-    (183.0, 0.0, 23.3, 32),
+    (75.0, 60.0, 21.5, 24),
+    (195.0, 310.0, 41.0, 58),
+    (126.0, 0.0, 30.0, 45),
+    (110.5, 130.0, 27.4, 37),
+    (75.0, 60.0, 21.5, 24),
 ]
 
 

@@ -70,15 +70,6 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([base, "screenlab", *tail])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -100,7 +91,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if fs.exists(target):
         fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not move {tmp} to {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -111,10 +103,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return rows[0][0] if rows else ""
 
 
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -122,9 +110,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Jobs that run Python code on executors (pandas UDFs, ``mapInPandas``)
-    call this first; the package is zipped into the shared work folder and
-    handed to ``addPyFile``, which distributes it to every executor.
+    call this first.  The package is zipped on the driver and copied to the
+    shared work folder, from where ``addPyFile`` gives it to every executor.
     """
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -132,9 +121,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(work_path(spark, "pyfiles", unique=True))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "screenlab.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="screenlab-"), "screenlab.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
@@ -142,6 +129,9 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
-    sc.addPyFile(archive)
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    shared = path(work_path(spark, "pyfiles", app, "screenlab.zip"))
+    shared.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(True, True, path("file://" + archive), shared)
+    sc.addPyFile(shared.toString())
     _SHIPPED.add(app)
 
