@@ -93,8 +93,9 @@ def alike(text: np.ndarray, length: int) -> np.ndarray:
     if the ``length`` bytes from there are equal and free of separators.  A place
     without an equal has -1.  The text begins with a separator."""
     order = by_beginning(text, length)
-    rank = np.empty(len(text), dtype=np.int64)
-    rank[order] = np.arange(len(text))
+    # 32 bits are enough for places in one part, which is a few blocks long.
+    rank = np.empty(len(text), dtype=np.int32)
+    rank[order] = np.arange(len(text), dtype=np.int32)
     transform = text[order - 1]
     before = rank[order - 1]
     # All suffixes that begin with the same byte form the first intervals.
@@ -102,9 +103,10 @@ def alike(text: np.ndarray, length: int) -> np.ndarray:
     group = text[order][active].astype(np.int64)
     label = np.empty(len(text), dtype=np.int64)
     for _ in range(length - 1):
-        extend = transform[active] != SEPARATOR
+        letter = transform[active]
+        extend = letter != SEPARATOR
         places = before[active[extend]]
-        label[places] = group[extend] * 256 + transform[active[extend]]
+        label[places] = group[extend] * 256 + letter[extend]
         active = np.sort(places)
         group = label[active]
         opens = np.r_[True, group[1:] != group[:-1]] if len(group) else np.zeros(0, bool)
