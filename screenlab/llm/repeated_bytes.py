@@ -42,7 +42,6 @@ class Pieces:
 
     data: np.ndarray
     offsets: np.ndarray
-    runs: np.ndarray
     least: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
@@ -63,7 +62,7 @@ def cut_pieces(texts: pa.ChunkedArray) -> Pieces:
     groups = np.cumsum(opens)[inside] - 1
     sizes = np.bincount(groups, minlength=len(starts))
     keys = range_hashes(units, starts, starts + sizes + STRING_BYTES - 1)
-    return Pieces(data, offsets, runs, least[inside], starts, sizes, owner[starts], keys)
+    return Pieces(data, offsets, least[inside], starts, sizes, owner[starts], keys)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -173,9 +172,10 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     blocks, parts = into_blocks(documents)
 
     def send_runs(rows: pa.Table) -> pa.Table:
-        found = cut_pieces(rows["text"])
-        places = anchors(found.runs, least_runs(found.runs, WIDTH) if len(found.runs) >= WIDTH else found.runs[:0], WIDTH)
-        return pack_keys(rows["block"][0].as_py(), found.runs[places], parts, "u4")
+        data, _ = text_bytes(rows["text"].combine_chunks())
+        runs = window_hashes(data + np.uint64(1), RUN_BYTES)
+        places = anchors(runs, least_runs(runs, WIDTH) if len(runs) >= WIDTH else runs[:0], WIDTH)
+        return pack_keys(rows["block"][0].as_py(), runs[places], parts, "u4")
 
     def send_pieces(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found = cut_pieces(rows["text"])

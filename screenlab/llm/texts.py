@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlab.session import ship_package, work_path
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
 _IS_WORD = np.ones(256, dtype=bool)
@@ -94,8 +94,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
 
 def window_hashes(units: np.ndarray, size: int, base: int = _WORD_BASE) -> np.ndarray:
     """A hash of every run of ``size`` consecutive units (none if there are fewer)."""
-    starts = np.arange(max(0, len(units) - size + 1))
-    return mix(range_hashes(units, starts, starts + size, base))
+    count = max(0, len(units) - size + 1)
+    total, down = _running_sums(units, base)
+    return mix((total[size:size + count] - total[:count]) * down[:count])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -111,7 +112,7 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2^64."""
     if base not in _POWERS or len(_POWERS[base][0]) < count:
-        length = max(count, SLICE_BYTES // 4)
+        length = count + count // 4
         ups = []
         for factor in (base, pow(base, -1, 1 << 64)):
             row = np.full(length, factor, dtype=np.uint64)
@@ -121,11 +122,17 @@ def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[base]
 
 
-def range_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BYTE_BASE) -> np.ndarray:
-    """Polynomial hashes of unit ranges, from differences of one running sum."""
+def _running_sums(units: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the units before each place, weighted by powers of the base, and the inverse powers."""
     up, down = _powers(base, len(units) + 1)
     total = np.zeros(len(units) + 1, dtype=np.uint64)
     np.cumsum(units * up[:len(units)], dtype=np.uint64, out=total[1:])
+    return total, down
+
+
+def range_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BYTE_BASE) -> np.ndarray:
+    """Polynomial hashes of unit ranges, from differences of one running sum."""
+    total, down = _running_sums(units, base)
     return (total[ends] - total[starts]) * down[starts]
 
 
