@@ -12,9 +12,8 @@ Training (Chen and Guestrin's second-order boosting, histogram variant):
 * Trees grow level by level.  One aggregate per level sums the gradient and
   Hessian by (node, feature, bin); the driver sees only that histogram
   (nodes x features x bins rows) and picks each node's best split.
-* After each tree the margin column is updated with a generated CASE
-  expression and the working table is cached; lineage is cut with a reliable
-  checkpoint every few rounds.
+* After each tree the margin column is updated and the working table is
+  cached; lineage is cut with a reliable checkpoint every few rounds.
 
 Scoring runs every tree over Arrow batches with NumPy (``mapInPandas``).
 """
@@ -23,16 +22,18 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir, read_text, ship_package, write_text
+from .common import written
 
 
 @dataclass
@@ -94,18 +95,61 @@ class Tree:
         return len(self.feature) - 1
 
 
-def _bin_sql(tree: Tree, node: int, bins: list[str], leaf_fn) -> str:
-    """The tree as one SQL CASE expression over bin columns (one JVM call).
+def leaves_of(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """The node without children that each row of ``bins`` falls into."""
+    feature, cut, missing_left, left, right = (
+        np.array(column) for column in (tree.feature, tree.cut_bin, tree.default_left, tree.left, tree.right))
+    node = np.zeros(len(bins), dtype=np.int64)
+    while (inner := np.flatnonzero(feature[node] >= 0)).size:
+        at = node[inner]
+        value = bins[inner, feature[at]]
+        goes_left = np.where(value < 0, missing_left[at], value < cut[at])
+        node[inner] = np.where(goes_left, left[at], right[at])
+    return node
 
-    Missing values have bin -1, below every cut, so they only need a condition
-    where they go right."""
-    if tree.feature[node] < 0:
-        return leaf_fn(node)
-    b = bins[tree.feature[node]]
-    left = _bin_sql(tree, tree.left[node], bins, leaf_fn)
-    right = _bin_sql(tree, tree.right[node], bins, leaf_fn)
-    present = "" if tree.default_left[node] else f"{b} >= 0 AND "
-    return f"(CASE WHEN {present}{b} < {tree.cut_bin[node]} THEN {left} ELSE {right} END)"
+
+def _bins_of(batch: pa.RecordBatch, count: int) -> np.ndarray:
+    return np.column_stack([batch.column(f"b{i}").to_numpy() for i in range(count)])
+
+
+def level_sums(work: DataFrame, tree: Tree, open_nodes: list[int], n_features: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian sums by open node, feature and bin (0 for missing values).
+
+    Each task adds up its own rows first; the driver receives one row per cell."""
+    shape = (len(open_nodes), n_features, width)
+    slot = np.full(len(tree.feature), -1)
+    slot[open_nodes] = np.arange(len(open_nodes))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, math.prod(shape)))
+        for batch in batches:
+            bins = _bins_of(batch, n_features)
+            at = slot[leaves_of(tree, bins)]
+            weight, label, margin = (batch.column(name).to_numpy() for name in ("_w", "_y", "_m"))
+            chance = 1 / (1 + np.exp(-margin))
+            cells = ((at[:, None] * n_features + np.arange(n_features)) * width + bins + 1)[at >= 0].ravel()
+            for total, value in zip(sums, (weight * (chance - label), weight * chance * (1 - chance))):
+                total += np.bincount(cells, np.repeat(value[at >= 0], n_features), len(total))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, sums[:, seen])], ["cell", "g", "h"])
+
+    found = (work.mapInArrow(add_up, "cell long, g double, h double")
+             .groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow())
+    out = np.zeros((2, math.prod(shape)))
+    out[:, found["cell"].to_numpy()] = found["g"].to_numpy(), found["h"].to_numpy()
+    return out[0].reshape(shape), out[1].reshape(shape)
+
+
+def add_tree(work: DataFrame, tree: Tree, n_features: int) -> DataFrame:
+    """The training rows with the tree's leaf values added to their margins."""
+    value = np.array(tree.value)
+
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margin = batch.column("_m").to_numpy() + value[leaves_of(tree, _bins_of(batch, n_features))]
+            yield batch.set_column(batch.schema.get_field_index("_m"), "_m", pa.array(margin))
+
+    return work.mapInArrow(move, work.schema)
 
 
 class BoostedTreesModel:
@@ -280,101 +324,44 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str,
                       params: BoostParams | None = None) -> BoostedTreesModel:
     """Fit on ``df`` (features numeric, label 0/1).
 
-    Training runs hundreds of small aggregates whose plans never change
-    shape, so adaptive re-planning is switched off for their duration.
+    Training runs hundreds of small aggregates whose plans never change shape, so
+    it has a session of its own without adaptive planning; the caller's stays as it is.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return _fit(df, features, label, params or BoostParams())
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
-
-
-def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> BoostedTreesModel:
-    spark = df.sparkSession
+    spark, p = df.sparkSession, params or BoostParams()
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     cuts = _cuts(df, features, p.max_bins)
     n_bins = [len(c) + 1 for c in cuts]
-    width = max(n_bins) + 1
-    nf = len(features)
-    bins = [f"b{i}" for i in range(nf)]
-    collapsed = (_binned(df, features, label, cuts)
-                 .groupBy(*bins, "_y").agg(F.count(F.lit(1)).cast("double").alias("_w")))
+    bins = [f"b{i}" for i in range(len(features))]
+    collapsed = written(_binned(df, features, label, cuts).where("_y is not null")
+                        .groupBy(*bins, "_y").agg(F.count(F.lit(1)).cast("double").alias("_w")), "boosting-rows")
     stats = collapsed.agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("pos"),
                           F.count(F.lit(1)).alias("rows")).first()
     n, pos = float(stats["n"] or 0.0), float(stats["pos"] or 0.0)
     mean = min(max(pos / n if n else 0.5, 1e-6), 1 - 1e-6)
     base_margin = math.log(mean / (1 - mean))
-    work = (collapsed.repartition(_partitions_for(spark, stats["rows"] or 0))
-            .withColumn("_m", F.lit(base_margin)).persist())
+    partitions = _partitions_for(spark, stats["rows"])
+    training = spark.newSession()
+    training.conf.set("spark.sql.adaptive.enabled", "false")
+    training.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    work = (training.read.schema(collapsed.schema).parquet(*collapsed.inputFiles()) if stats["rows"]
+            else training.createDataFrame([], collapsed.schema))
+    work = work.repartition(partitions, *bins).withColumn("_m", F.lit(base_margin)).persist()
     trees: list[Tree] = []
     previous = None
-    grad_hess = F.expr("_w * (1.0 / (1.0 + exp(-_m)) - _y) AS _g"), \
-        F.expr("_w * (1.0 / (1.0 + exp(-_m))) * (1.0 - 1.0 / (1.0 + exp(-_m))) AS _h")
-    explode_bins = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(b).alias("b"))
-                                       for i, b in enumerate(bins)])).alias("_e")
     try:
         for rnd in range(p.rounds):
-            tree = Tree()
-            root = tree.add()
-            sums = {root: None}
-            open_nodes = [root]
-            for depth in range(p.max_depth + 1):
-                if not open_nodes:
-                    break
-                if depth == p.max_depth:
-                    for nid in open_nodes:
-                        tree.value[nid] = leaf_value(*sums[nid], p)
-                    break
-                route = F.expr(_bin_sql(tree, root, bins, str)).alias("_n")
-                hist = (work.select(route, *grad_hess, explode_bins)
-                        .where(F.col("_n").isin(open_nodes))
-                        .groupBy("_n", "_e.f", "_e.b").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h"))
-                        .toArrow())
-                if previous is not None:
-                    # the histogram above materialised this round's cache
-                    previous.unpersist()
-                    previous = None
-                index = {nid: i for i, nid in enumerate(open_nodes)}
-                g = np.zeros((len(open_nodes), nf, width))
-                h = np.zeros((len(open_nodes), nf, width))
-                if hist.num_rows:
-                    lookup = np.full(max(open_nodes) + 1, -1, dtype=np.int64)
-                    lookup[np.array(open_nodes)] = np.arange(len(open_nodes))
-                    ni = lookup[hist.column("_n").to_numpy()]
-                    fi = hist.column("f").to_numpy()
-                    bi = hist.column("b").to_numpy() + 1
-                    np.add.at(g, (ni, fi, bi), hist.column("g").to_numpy())
-                    np.add.at(h, (ni, fi, bi), hist.column("h").to_numpy())
-                gain, best, hr_best, gt, ht = best_splits(g, h, n_bins, p)
-                next_open = []
-                for nid, i in index.items():
-                    if np.isfinite(gain[i]) and gain[i] > 0 and gain[i] >= p.gamma:
-                        _, j, k, miss_left, gl, hl, gr = best[i]
-                        j, k = int(j), int(k)
-                        tree.feature[nid] = j
-                        tree.cut_bin[nid] = k
-                        tree.threshold[nid] = cuts[j][k - 1]
-                        tree.default_left[nid] = bool(miss_left)
-                        lid, rid = tree.add(), tree.add()
-                        tree.left[nid], tree.right[nid] = lid, rid
-                        sums[lid] = (float(gl), float(hl))
-                        sums[rid] = (float(gr), float(hr_best[i]))
-                        next_open += [lid, rid]
-                    else:
-                        tree.value[nid] = leaf_value(float(gt[i]), float(ht[i]), p)
-                open_nodes = next_open
+            tree = grow_tree(work, cuts, n_bins, p)
             trees.append(tree)
+            if previous is not None:
+                # Growing the tree has filled this round's cache.
+                previous.unpersist()
             if len(tree.feature) == 1 and tree.value[0] == 0.0:
                 break
-            update = _bin_sql(tree, root, bins, lambda nid: f"CAST({tree.value[nid]!r} AS DOUBLE)")
-            nxt = work.withColumn("_m", F.col("_m") + F.expr(update))
+            moved = add_tree(work, tree, len(features))
             if (rnd + 1) % p.checkpoint_every == 0:
-                nxt = nxt.checkpoint(eager=True)
-            nxt = nxt.persist()
-            previous, work = work, nxt
+                moved = moved.checkpoint(eager=True)
+            previous, work = work, moved.persist()
     finally:
         work.unpersist()
         if previous is not None:
@@ -382,6 +369,34 @@ def _fit(df: DataFrame, features: list[str], label: str, p: BoostParams) -> Boos
     return BoostedTreesModel(features, cuts, base_margin, trees, p)
 
 
+def grow_tree(work: DataFrame, cuts: list[list[float]], n_bins: list[int], p: BoostParams) -> Tree:
+    """Grow one tree, level by level."""
+    tree = Tree()
+    open_nodes, sums = [tree.add()], {}
+    for _ in range(p.max_depth):
+        if not open_nodes:
+            break
+        g, h = level_sums(work, tree, open_nodes, len(cuts), max(n_bins) + 1)
+        gain, best, right_h, total_g, total_h = best_splits(g, h, n_bins, p)
+        next_open = []
+        for i, node in enumerate(open_nodes):
+            if not (np.isfinite(gain[i]) and gain[i] > 0 and gain[i] >= p.gamma):
+                tree.value[node] = leaf_value(float(total_g[i]), float(total_h[i]), p)
+                continue
+            _, feature, cut, missing_left, left_g, left_h, right_g = best[i]
+            tree.feature[node], tree.cut_bin[node] = int(feature), int(cut)
+            tree.threshold[node] = cuts[int(feature)][int(cut) - 1]
+            tree.default_left[node] = bool(missing_left)
+            tree.left[node], tree.right[node] = tree.add(), tree.add()
+            sums[tree.left[node]] = float(left_g), float(left_h)
+            sums[tree.right[node]] = float(right_g), float(right_h[i])
+            next_open += [tree.left[node], tree.right[node]]
+        open_nodes = next_open
+    for node in open_nodes:
+        tree.value[node] = leaf_value(*sums[node], p)
+    return tree
+
+
 def first_split(df: DataFrame, features: list[str], label: str, p: BoostParams,
                 base_probability: float = 0.5) -> DataFrame:
     """The exact best root split of one boosting step.
@@ -399,7 +414,6 @@ def first_split(df: DataFrame, features: list[str], label: str, p: BoostParams,
         F.struct(F.lit(i).alias("pos"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
         for i, f in enumerate(features)])).alias("_e")).select("_g", "_e.*").where(F.col("v").isNotNull())
     per_value = long.groupBy("pos", "feature", "v").agg(F.count(F.lit(1)).alias("n"), F.sum("_g").alias("g"))
-    from pyspark.sql import Window
     w = Window.partitionBy("pos").orderBy("v")
     cum = (per_value
            .withColumn("nl", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

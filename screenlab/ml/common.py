@@ -8,11 +8,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_text, write_text
+from ..session import read_text, work_path, write_text
 
 VECTOR = "features_vec"
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write a work table to the shared checkpoint folder and read it back."""
+    path = work_path(frame.sparkSession, name, unique=True)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def assemble(df: DataFrame, features: list[str], out: str = VECTOR) -> DataFrame:
     """Pack feature columns into one vector for Spark ML stages."""
     casted = df.withColumns({c: F.col(c).cast("double") for c in features})

@@ -1,32 +1,214 @@
-"""Random forest on Spark ML: bootstrap samples as large as the training set,
-the square root of the feature count tried at each split, averaged class
-shares, and the deepest trees Spark allows (depth 30)."""
+"""Random forest whose trees grow until their leaves are pure or cannot be split.
+
+Equal rows are collapsed into one with a count, and every tree draws how often
+each of them is in its bootstrap sample.  A tree's rows stay together while they
+fit into one task, which then grows the tree to its end.  A node with more rows
+is first cut in two, as often as needed, and each part becomes a task of its own.
+
+The fitted trees are as large as the data, so they stay in a table.  Rows to
+predict are sent to the parts of the trees that they fall into.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import assemble
+from ..session import ship_package
+from .common import written
+
+# A node with more distinct rows than this is cut before it is given to a task.
+# The cut is chosen on about as many of its rows; all of them are then dealt by it.
+TASK_ROWS = 500_000
+# Up to this many equal rows are drawn one by one, more by the normal approximation.
+SINGLE_DRAWS = 16
+
+PART = "tree int, node long, feature binary, threshold binary, child binary, share binary"
+CUT = "tree int, node long, feature int, threshold double"
+
+
+def impurity_of(share: np.ndarray, impurity: str) -> np.ndarray:
+    """Gini impurity or entropy of two classes, one of which has this share."""
+    if impurity == "gini":
+        return 2 * share * (1 - share)
+    both = np.stack([share, 1 - share])
+    return -np.sum(both * np.log2(np.where(both > 0, both, 1.0)), axis=0)
+
+
+def best_cuts(x: np.ndarray, node: np.ndarray, weight: np.ndarray, ones: np.ndarray, size: int,
+              impurity: str) -> tuple[np.ndarray, np.ndarray]:
+    """For one feature: each node's lowest impurity after a cut, and the cut
+    (infinite where all of a node's values are equal)."""
+    order = np.lexsort((x, node))
+    x, node = x[order], node[order]
+    left, left_ones = np.cumsum(weight[order]), np.cumsum(ones[order])
+    ends = np.searchsorted(node, np.arange(size), side="right") - 1
+    total, total_ones = left[ends], left_ones[ends]
+    before, before_ones = np.r_[0.0, total[:-1]], np.r_[0.0, total_ones[:-1]]
+    at = np.flatnonzero((node[1:] == node[:-1]) & (x[1:] > x[:-1]))
+    owner = node[at]
+    low, low_ones = left[at] - before[owner], left_ones[at] - before_ones[owner]
+    high, high_ones = total[owner] - left[at], total_ones[owner] - left_ones[at]
+    cost = low * impurity_of(low_ones / low, impurity) + high * impurity_of(high_ones / high, impurity)
+    ranked = np.lexsort((cost, owner))
+    names, first = np.unique(owner[ranked], return_index=True)
+    chosen = ranked[first]
+    least, threshold = np.full(size, np.inf), np.full(size, np.inf)
+    least[names] = cost[chosen]
+    below, above = x[at[chosen]], x[at[chosen] + 1]
+    middle = below + (above - below) / 2
+    threshold[names] = np.where(middle > below, middle, above)
+    return least, threshold
+
+
+def grow(x: np.ndarray, label: np.ndarray, weight: np.ndarray, impurity: str, rng: np.random.Generator,
+         levels: float = math.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Grow a tree level by level, all nodes of a level at once.
+
+    Returns per node its feature (-1 in a leaf), its threshold (smaller values go
+    to ``child``, others to the node after that), ``child`` and the share of class 1.
+    Each node looks at the square root of the number of features, chosen at random
+    from those that differ among its rows.
+    """
+    tried = max(1, math.isqrt(x.shape[1]))
+    node = np.zeros(len(x), dtype=np.int64)
+    out, made = [], 1
+    while len(x):
+        size = int(node.max()) + 1
+        ones = weight * label
+        share = np.bincount(node, ones, size) / np.bincount(node, weight, size)
+        cost, threshold = (np.stack(part, axis=1) for part in
+                           zip(*(best_cuts(column, node, weight, ones, size, impurity) for column in x.T)))
+        luck = np.where(np.isfinite(cost), rng.random(cost.shape), np.inf)
+        cost[np.argsort(np.argsort(luck, axis=1), axis=1) >= tried] = np.inf
+        feature = np.argmin(cost, axis=1)
+        every = np.arange(size)
+        split = np.isfinite(cost[every, feature]) & (share > 0) & (share < 1) & (levels > len(out))
+        child = made + 2 * (np.cumsum(split) - 1)
+        out.append((np.where(split, feature, -1), threshold[every, feature], np.where(split, child, -1), share))
+        on = split[node]
+        x, label, weight, node = x[on], label[on], weight[on], node[on]
+        right = x[np.arange(len(x)), feature[node]] >= threshold[node, feature[node]]
+        node = child[node] - made + right
+        made += 2 * int(split.sum())
+    return tuple(np.concatenate(column) for column in zip(*out))
+
+
+def leaf_shares(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, child: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The share of class 1 in the leaf that each row falls into."""
+    node = np.zeros(len(x), dtype=np.int64)
+    while (inner := np.flatnonzero(feature[node] >= 0)).size:
+        at = node[inner]
+        node[inner] = child[at] + (x[inner, feature[at]] >= threshold[at])
+    return share[node]
+
 
-MAX_DEPTH = 30
+def _values(df: DataFrame, features: list[str], *others: F.Column) -> DataFrame:
+    """Features as ``x0, x1, ...``; a missing value counts as larger than any other."""
+    most = F.lit(math.inf)
+    return df.select(*others, *[F.nanvl(F.coalesce(F.col(c).cast("double"), most), most).alias(f"x{i}")
+                                for i, c in enumerate(features)])
+
+
+def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+    return np.column_stack([rows[f"x{i}"].to_numpy() for i in range(width)])
+
+
+def _drawn(copies: str, identity: list[str], seed: int) -> F.Column:
+    """How often ``copies`` equal rows are in a tree's sample (Poisson with that mean)."""
+    def uniform(salt: F.Column) -> F.Column:
+        return (F.pmod(F.xxhash64(F.lit(seed), "tree", *identity, salt), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+
+    steps = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).tolist()
+    one_by_one = F.aggregate(F.sequence(F.lit(1), F.least(F.col(copies), F.lit(SINGLE_DRAWS)).cast("int")), F.lit(0),
+                             lambda total, i: total + F.size(F.filter(F.array(*map(F.lit, steps)), lambda s: s < uniform(i))))
+    normal = F.sqrt(-2 * F.log(uniform(F.lit(-1)))) * F.cos(2 * math.pi * uniform(F.lit(-2)))
+    return F.when(F.col(copies) <= SINGLE_DRAWS, one_by_one).otherwise(
+        F.greatest(F.lit(0), F.round(F.col(copies) + F.sqrt(copies) * normal))).cast("double")
 
 
 class Forest:
-    def __init__(self, features, model):
-        self.features, self.model = features, model
+    """``cuts`` are the tables of cut large nodes, one for each time they were cut;
+    ``parts`` holds the trees below them."""
+
+    def __init__(self, features: list[str], trees: int, cuts: list[DataFrame], parts: DataFrame):
+        self.features, self.trees, self.cuts, self.parts = features, trees, cuts, parts
 
     @classmethod
-    def fit(cls, df: DataFrame, features: list[str], label: str, trees: int = 100,
-            impurity: str = "gini", seed: int = 0, max_bins: int = 256) -> "Forest":
-        rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", numTrees=trees, impurity=impurity,
-                                    featureSubsetStrategy="sqrt", maxDepth=MAX_DEPTH, maxBins=max_bins,
-                                    minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True, seed=seed,
-                                    cacheNodeIds=True, checkpointInterval=10)
-        data = assemble(df, features, "_vec").withColumn("_label", F.col(label).cast("double"))
-        return cls(features, rf.fit(data))
+    def fit(cls, df: DataFrame, features: list[str], label: str, trees: int = 100, impurity: str = "gini",
+            seed: int = 0, task_rows: int = TASK_ROWS) -> "Forest":
+        """Fit on the rows with a label; the same rows and seed give the same trees."""
+        ship_package(df.sparkSession)
+        width = len(features)
+        identity = [*(f"x{i}" for i in range(width)), "y"]
+        distinct = (_values(df.where(F.col(label).isNotNull()), features, F.col(label).cast("double").alias("y"))
+                    .groupBy(*identity).agg(F.count("*").alias("copies")))
+        rows = written(distinct.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+                       .select("tree", F.lit(1).cast("long").alias("node"), *identity, _drawn("copies", identity, seed).alias("w"))
+                       .where("w > 0"), "forest-rows")
+
+        def ordered(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.random.Generator]:
+            part = part.sort_by([(name, "ascending") for name in identity])
+            rng = np.random.default_rng([seed, part["tree"][0].as_py(), part["node"][0].as_py()])
+            return _matrix(part, width), part["y"].to_numpy(), part["w"].to_numpy(), rng
+
+        def first_cut(part: pa.Table) -> pa.Table:
+            x, y, w, rng = ordered(part)
+            feature, threshold, _, _ = grow(x, y, w, impurity, rng, levels=1)
+            return pa.table({"tree": part["tree"][:1], "node": part["node"][:1],
+                             "feature": pa.array(feature[:1], pa.int32()), "threshold": threshold[:1]})
+
+        def finish(part: pa.Table) -> pa.Table:
+            x, y, w, rng = ordered(part)
+            columns = (pa.array([column.astype(kind).tobytes()], pa.binary())
+                       for column, kind in zip(grow(x, y, w, impurity, rng), ("i4", "f8", "i8", "f8")))
+            return pa.table([part["tree"][:1], part["node"][:1], *columns],
+                            ["tree", "node", "feature", "threshold", "child", "share"])
+
+        cuts = []
+        while True:
+            large = rows.groupBy("tree", "node").agg(F.count("*").alias("size")).where(F.col("size") > task_rows)
+            chance = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 30)) / float(1 << 30)
+            seen = rows.join(large, ["tree", "node"]).where(chance < task_rows / F.col("size")).drop("size")
+            found = written(seen.groupBy("tree", "node").applyInArrow(first_cut, CUT).where("feature >= 0"), "forest-cuts")
+            if found.isEmpty():
+                break
+            cuts.append(found)
+            rows = written(_descend(rows, found, width), "forest-rows")
+        return cls(features, trees, cuts, written(rows.groupBy("tree", "node").applyInArrow(finish, PART), "forest-parts"))
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        data = assemble(df, self.features, "_vec")
-        return self.model.transform(data).select(*keep, F.col("prediction").cast("int").alias("prediction"))
+        """``keep`` columns plus ``prediction``: the class with the larger mean share, 0 on a tie."""
+        width = len(self.features)
+        names = [f"x{i}" for i in range(width)]
+        asked = _values(df, self.features).distinct().select(
+            "*", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree"), F.lit(1).cast("long").alias("node"))
+        for cut in self.cuts:
+            asked = _descend(asked, cut, width)
+
+        def vote(points: pa.Table, part: pa.Table) -> pa.Table:
+            if not points.num_rows or not part.num_rows:
+                return pa.table({name: pa.array([], pa.float64()) for name in [*names, "share"]})
+            tree = (np.frombuffer(part[name][0].as_py(), kind)
+                    for name, kind in (("feature", "i4"), ("threshold", "f8"), ("child", "i8"), ("share", "f8")))
+            return points.select(names).append_column("share", pa.array(leaf_shares(_matrix(points, width), *tree)))
+
+        votes = (asked.groupBy("tree", "node").cogroup(self.parts.groupBy("tree", "node"))
+                 .applyInArrow(vote, ", ".join(f"{name} double" for name in [*names, "share"]))
+                 .groupBy(*names).agg(F.avg("share").alias("share")))
+        rows = _values(df, self.features, F.struct(*keep).alias("kept"))
+        return rows.join(votes, names, "left").select(
+            "kept.*", F.when(F.round("share", 12) > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
+    """Move the rows of cut nodes to the node's lower or upper part."""
+    value = F.element_at(F.array(*[F.col(f"x{i}") for i in range(width)]), F.col("feature") + 1)
+    below = F.col("node") * 2 + F.when(value < F.col("threshold"), 0).otherwise(1)
+    return (rows.join(cuts, ["tree", "node"], "left")
+            .withColumn("node", F.when(F.col("feature").isNull(), F.col("node")).otherwise(below))
+            .drop("feature", "threshold"))

@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 
-from screenlab.ml.boosting import BoostedTreesModel, BoostParams, fit_boosted_trees
+from screenlab.ml.boosting import BoostedTreesModel, BoostParams, Tree, add_tree, fit_boosted_trees, level_sums
 from screenlab.ml.logistic import fit_penalised_logistic
 from screenlab.ml.svm import cubic_features, cubic_terms
 from screenlab.plans import modeling
@@ -84,3 +84,25 @@ def test_model_roundtrip_law(spark, sf_small):
     rows = modeling.model_roundtrip(spark, sf_small).collect()
     nb = {r.screening_id: r.prediction for r in modeling.gaussian_nb(spark, sf_small).collect()}
     assert all(r.prediction_before == r.prediction_after == nb[r.screening_id] for r in rows)
+
+
+def test_level_sums_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    bins, label, margin = rng.integers(-1, 4, (300, 2)), rng.integers(0, 2, 300), rng.normal(size=300)
+    work = spark.createDataFrame(
+        [(int(a), int(b), float(y), 2.0, float(m)) for (a, b), y, m in zip(bins, label, margin)],
+        "b0 int, b1 int, _y double, _w double, _m double").repartition(5)
+    # One cut: rows whose first bin is under 2 go left, missing ones go right.
+    tree = Tree(feature=[0, -1, -1], threshold=[0.0] * 3, cut_bin=[2, 0, 0], default_left=[False, True, True],
+                left=[1, -1, -1], right=[2, -1, -1], value=[0.0, -1.0, 1.0])
+    g, h = level_sums(work, tree, [1, 2], 2, 5)
+    left = (bins[:, 0] >= 0) & (bins[:, 0] < 2)
+    chance = 1 / (1 + np.exp(-margin))
+    for slot, own in enumerate((left, ~left)):
+        for feature in range(2):
+            for value in range(-1, 4):
+                here = own & (bins[:, feature] == value)
+                assert math.isclose(g[slot, feature, value + 1], 2 * (chance - label)[here].sum(), abs_tol=1e-9)
+                assert math.isclose(h[slot, feature, value + 1], 2 * (chance * (1 - chance))[here].sum(), abs_tol=1e-9)
+    moved = sorted(r._m for r in add_tree(work, tree, 2).collect())
+    assert np.allclose(moved, np.sort(margin + np.where(left, -1.0, 1.0)))
