@@ -1,160 +1,289 @@
-"""Exact k-nearest-neighbour joins on a grid, with radius doubling.
+"""Exact k-nearest-neighbour joins over tiles of bounded size.
 
 Distances follow the NaN-aware Euclidean rule: over the dimensions present in
 both rows (``shared`` of ``D``), ``sqrt(D / shared * sum of squared
 differences)``; with complete rows this is plain Euclidean distance.
 
-The search never forms all pairs.  In round ``r`` every point is put in a
-cell of width ``w = w0 * 2^r`` over the dimensions it shares with the other
-side; a query is joined with the donors in its own and the adjacent cells, so
-every donor within distance ``w`` is seen.  A query whose k-th candidate lies
-within ``w`` is therefore resolved exactly; the others move on to the next
-round with twice the width.  Once ``w`` spans the data, every donor is
-adjacent and the remaining queries resolve.  Missing values are handled by
-keying cells on the pair of missingness patterns, so rows only meet donors
-over the dimensions both have.
-
-Identical donor points are capped at ``k`` (plus one when a query may meet
-itself) per coordinate before the search: only that many can ever be chosen,
-and the cap is a partial top-k, so a coordinate shared by a third of all rows
-is reduced map-side.  Each round's result is checkpointed, which keeps the
-lineage short and lets a lost executor recompute only the current round.
+Donors are dealt to tiles by k-d trees, one per group and set of present
+dimensions; the trees are cut on a bounded sample, as range partitioning does.
+Every query is first compared with the tile it falls into.  The k-th distance
+found there bounds the search: only tiles whose box is nearer are visited next,
+so the result is exact and no step forms all pairs.
+
+Donors that are alike in all dimensions that queries can have are equally far
+from every query; only the first ``k`` of them by key (one more when a query may
+meet itself) can be chosen, and only these are kept.  Tiles that many queries
+visit are copied, each copy serving a part of the queries.
 """
 
 from __future__ import annotations
 
-import itertools
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..ml.common import written
+from ..session import ship_package
 
 GROUP = "_grp"
-# Largest exploded query side (queries x neighbour cells x donor patterns)
-# that is broadcast instead of shuffling the donors.
-BROADCAST_ROWS = 100_000
+TILE_POINTS = 500
+# The trees are cut on about this many donors, and no tile has fewer than
+# SAMPLED_IN_TILE of them, which bounds the number of tiles.
+SAMPLE_POINTS = 500_000
+SAMPLED_IN_TILE = 16
+TASK_QUERIES = 20_000
+MATRIX_CELLS = 1_000_000
+
+
+class Tiles:
+    """k-d trees over the donors; the leaves are the tiles.
+
+    ``child`` is a node's lower half and the node after that its upper half, both
+    -1 in a leaf.  ``has`` tells which dimensions a tree's donors have.
+    """
+
+    def __init__(self, n_dims: int):
+        self.n_dims = n_dims
+        self.feature, self.threshold, self.child, self.has = [], [], [], []
+        self.roots: dict[tuple[int, int], int] = {}
 
+    def _add(self, has: np.ndarray) -> int:
+        for column, value in ((self.feature, -1), (self.threshold, 0.0), (self.child, -1), (self.has, has)):
+            column.append(value)
+        return len(self.feature) - 1
 
-def _mask_sql(dims: list[str], prefix: str) -> str:
-    return " + ".join(f"(CASE WHEN {prefix}{i} IS NOT NULL THEN {1 << i} ELSE 0 END)" for i in range(len(dims)))
+    def plant(self, group: int, mask: int, points: np.ndarray, most: int) -> None:
+        """Grow a tree whose tiles hold at most ``most`` of ``points``, as far as they differ."""
+        has = (mask >> np.arange(self.n_dims)) & 1 > 0
+        self.roots[group, mask] = self._add(has)
+        todo = [(self.roots[group, mask], points)]
+        while todo:
+            node, inside = todo.pop()
+            if len(inside) <= most or not has.any():
+                continue
+            widest = int(np.argmax(np.where(has, inside.std(axis=0), -1)))
+            values = inside[:, widest]
+            cut = np.median(values)
+            if cut == values.min():
+                above = values[values > cut]
+                if not len(above):
+                    continue
+                cut = above.min()
+            self.feature[node], self.threshold[node] = widest, cut
+            self.child[node] = self._add(has)
+            self._add(has)
+            todo += [(self.child[node], inside[values < cut]), (self.child[node] + 1, inside[values >= cut])]
 
+    def freeze(self) -> "Tiles":
+        self.feature, self.threshold, self.child = map(np.array, (self.feature, self.threshold, self.child))
+        self.has = np.array(self.has).reshape(-1, self.n_dims)
+        return self
 
-def _offsets_sql(n_dims: int) -> str:
-    rows = itertools.product((-1, 0, 1), repeat=n_dims)
-    return "array(" + ", ".join("array(" + ", ".join(str(v) for v in r) + ")" for r in rows) + ")"
+    def tile_of(self, group: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The tile that each donor belongs to."""
+        mask = (~np.isnan(x)) @ (1 << np.arange(self.n_dims))
+        node = np.zeros(len(x), dtype=np.int64)
+        for (of_group, of_mask), root in self.roots.items():
+            node[(group == of_group) & (mask == of_mask)] = root
+        while (inner := np.flatnonzero(self.child[node] >= 0)).size:
+            at = node[inner]
+            node[inner] = self.child[at] + (x[inner, self.feature[at]] >= self.threshold[at])
+        return node
 
+    def measure(self, tile: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray) -> None:
+        """Set the boxes of all nodes from those of the tiles."""
+        self.low, self.high = np.full(self.has.shape, np.inf), np.full(self.has.shape, -np.inf)
+        self.low[tile], self.high[tile] = low, high
+        self.size = np.zeros(len(self.child), dtype=np.int64)
+        self.size[tile] = size
+        for node in np.flatnonzero(self.child >= 0)[::-1]:
+            halves = slice(self.child[node], self.child[node] + 2)
+            self.low[node], self.high[node] = self.low[halves].min(axis=0), self.high[halves].max(axis=0)
+            self.size[node] = self.size[halves].sum()
 
-def _cell_sql(n_dims: int, prefix: str, width: float) -> str:
-    return "array(" + ", ".join(
-        f"CASE WHEN (_s & {1 << i}) <> 0 THEN CAST(floor({prefix}{i} / {width!r}) AS BIGINT) ELSE CAST(0 AS BIGINT) END"
-        for i in range(n_dims)) + ")"
+    def gap(self, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The least squared distance that a donor in each node's box can have."""
+        both = self.has[node] & ~np.isnan(x)
+        away = np.where(both, np.maximum(np.maximum(self.low[node] - x, x - self.high[node]), 0), 0)
+        shared = both.sum(axis=1)
+        return np.where(shared > 0, self.n_dims / np.maximum(shared, 1) * (away ** 2).sum(axis=1), np.inf)
 
+    def home(self, group: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The nearest tile in the largest tree that shares a dimension with the query, or -1."""
+        node = np.full(len(x), -1)
+        for (of_group, _), root in sorted(self.roots.items(), key=lambda item: -self.size[item[1]]):
+            node[(node < 0) & (group == of_group) & (~np.isnan(x) & self.has[root]).any(axis=1)] = root
+        while (inner := np.flatnonzero((node >= 0) & (self.child[node] >= 0))).size:
+            lower = self.child[node[inner]]
+            node[inner] = lower + (self.gap(x[inner], lower + 1) < self.gap(x[inner], lower))
+        return node
 
-def _mask_map(df: DataFrame, mask_col: str) -> str:
-    """SQL map literal: group -> array of the masks present in that group."""
-    rows = df.groupBy(GROUP).agg(F.collect_set(mask_col).alias("m")).collect()
-    if not rows:
-        return "map()"
-    parts = []
-    for r in rows:
-        g = r[GROUP]
-        key = f"'{g}'" if isinstance(g, str) else repr(g)
-        parts.append(f"{key}, array({', '.join(str(int(m)) for m in sorted(r['m']))})")
-    return "map(" + ", ".join(parts) + ")"
+    def reach(self, group: np.ndarray, x: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and tile that are at most ``limit`` (squared) apart."""
+        starts = [(np.flatnonzero(group == of_group), root) for (of_group, _), root in self.roots.items()]
+        query = np.concatenate([at for at, _ in starts])
+        node = np.concatenate([np.full(len(at), root) for at, root in starts])
+        found = []
+        while len(query):
+            gap = self.gap(x[query], node)
+            near = np.isfinite(gap) & (gap <= limit[query])
+            query, node = query[near], node[near]
+            leaf = self.child[node] < 0
+            found.append((query[leaf], node[leaf]))
+            query, lower = np.repeat(query[~leaf], 2), np.repeat(self.child[node[~leaf]], 2)
+            node = lower + np.arange(len(lower)) % 2
+        return tuple(np.concatenate(column) for column in zip(*found)) if found else (query, node)
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, n_dims: int) -> np.ndarray:
+    return np.column_stack([rows.column(f"x{i}").to_numpy(zero_copy_only=False) if isinstance(rows, pa.RecordBatch)
+                            else rows.column(f"x{i}").to_numpy() for i in range(n_dims)])
+
+
+def _nearest_in_tile(queries: pa.Table, donors: pa.Table, n_dims: int, k: int, exclude_self: bool, ties: bool,
+                     names: list[str]) -> pa.Table:
+    """Each query's ``k`` nearest donors of one tile, or with ``ties`` all at the least distance."""
+    donors = donors.sort_by("_did")
+    x, y = _matrix(queries, n_dims), _matrix(donors, n_dims)
+    ids, own = donors["_did"].to_numpy(), queries["_qid"].to_numpy()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    step = max(1, MATRIX_CELLS // max(1, len(y)))
+    for start in range(0, len(x) if len(y) else 0, step):
+        part = x[start:start + step]
+        both = ~np.isnan(part) & ~np.isnan(y[0])
+        total = np.zeros((len(part), len(y)))
+        for i in np.flatnonzero(both.any(axis=0)):
+            total += np.where(both[:, i], 1.0, 0.0)[:, None] * (np.nan_to_num(part[:, i])[:, None] - y[:, i]) ** 2
+        total = np.round(n_dims / both.sum(axis=1)[:, None] * total, 9)
+        if exclude_self:
+            total[own[start:start + step, None] == ids] = np.inf
+        every = np.arange(len(part))
+        if ties:
+            least = total.min(axis=1)
+            query, donor = np.nonzero((total == least[:, None]) & np.isfinite(total))
+            found.append((query + start, donor, total[query, donor]))
+            continue
+        for _ in range(min(k, len(y))):
+            # The first of several equal ones has the smallest key.
+            donor = total.argmin(axis=1)
+            least = total[every, donor]
+            fits = np.isfinite(least)
+            found.append((every[fits] + start, donor[fits], least[fits]))
+            total[every, donor] = np.inf
+    query, donor, distance = (np.concatenate(column) for column in zip(*found))
+    return pa.table([*(queries[name].take(pa.array(query)) for name in ("_g", "_qid")), pa.array(distance),
+                     *(donors[name].take(pa.array(donor)) for name in names)], ["_g", "_qid", "_d2", *names])
 
 
 def knn(queries: DataFrame, donors: DataFrame, dims: list[str], k: int, *,
         qkey: str, dkey: str, group: str | None = None, exclude_self: bool = False,
-        ties: bool = False, extra: list[str] | None = None, w0: float | None = None) -> DataFrame:
+        ties: bool = False, extra: list[str] | None = None) -> DataFrame:
     """Nearest donors of every query.
 
     ``queries`` has ``qkey``, the ``dims`` and optionally ``group``;
     ``donors`` has ``dkey``, the ``dims``, the same ``group`` and ``extra``
-    columns to carry.  Queries only meet donors of their own group.  Returns
-    ``(group, qid, did, rank, distance, extra...)``: the ``k`` nearest by
-    distance then donor key, or with ``ties`` every donor at the minimum
-    distance (``k`` is then 1).  Queries without donors have no rows.
+    columns to carry.  Queries only meet donors of their own group; groups are
+    few, such as column names.  Returns ``(group, qid, did, rank, distance,
+    extra...)``: the ``k`` nearest by distance then donor key, or with ``ties``
+    every donor at the minimum distance (``k`` is then 1).  Queries without
+    donors have no rows.
     """
     extra = extra or []
     n = len(dims)
     spark = queries.sparkSession
-    gq = F.col(group) if group else F.lit(0)
-    q = queries.select(gq.alias(GROUP), F.col(qkey).alias("_qid"),
-                       *[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(dims)])
-    q = q.withColumn("_qm", F.expr(_mask_sql(dims, "_q")))
-    d = donors.select(gq.alias(GROUP) if group is None else F.col(group).alias(GROUP), F.col(dkey).alias("_did"),
-                      *[F.col(c).cast("double").alias(f"_d{i}") for i, c in enumerate(dims)],
-                      *[F.col(c) for c in extra])
-    d = d.withColumn("_dm", F.expr(_mask_sql(dims, "_d")))
-    cap = k + (1 if exclude_self else 0)
+    ship_package(spark)
+    xs = [f"x{i}" for i in range(n)]
+    nan = F.lit(float("nan"))
+
+    def keyed(df: DataFrame, key: str, name: str, others: list[str]) -> DataFrame:
+        return df.select((F.col(group) if group else F.lit(0)).alias(GROUP), F.col(key).alias(name),
+                         *[F.coalesce(F.col(c).cast("double"), nan).alias(x) for c, x in zip(dims, xs)], *others)
+
+    asked = written(keyed(queries, qkey, "_qid", []), "neighbour-queries")
+    groups = asked.groupBy(GROUP).agg(*[F.max(~F.isnan(x)).alias(f"asked_{x}") for x in xs]).orderBy(GROUP).collect()
+    schema = T.StructType([asked.schema[GROUP], T.StructField("_g", T.LongType()),
+                           *[T.StructField(f"asked_{x}", T.BooleanType()) for x in xs]])
+    codes = F.broadcast(spark.createDataFrame([(row[0], i, *row[1:]) for i, row in enumerate(groups)], schema))
+    asked = asked.join(codes.select(GROUP, "_g"), GROUP).drop(GROUP)
+    # A dimension that no query of the group has cannot tell donors apart.
+    offered = (keyed(donors, dkey, "_did", extra).join(codes, GROUP)
+               .withColumns({x: F.when(F.col(f"asked_{x}"), F.col(x)).otherwise(nan) for x in xs})
+               .select("_g", "_did", *xs, *extra))
     if not ties:
-        same_point = Window.partitionBy(GROUP, *[f"_d{i}" for i in range(n)]).orderBy("_did")
-        d = d.withColumn("_dup", F.row_number().over(same_point)).where(F.col("_dup") <= cap).drop("_dup")
-    d = d.checkpoint()
-    spans = d.agg(*[(F.max(f"_d{i}") - F.min(f"_d{i}")).alias(f"s{i}") for i in range(n)]).first()
-    qspans = q.agg(*[F.max(f"_q{i}").alias(f"hi{i}") for i in range(n)],
-                   *[F.min(f"_q{i}").alias(f"lo{i}") for i in range(n)]).first()
-    dlim = d.agg(*[F.max(f"_d{i}").alias(f"hi{i}") for i in range(n)],
-                 *[F.min(f"_d{i}").alias(f"lo{i}") for i in range(n)]).first()
-    span = 0.0
-    for i in range(n):
-        his = [v for v in (qspans[f"hi{i}"], dlim[f"hi{i}"]) if v is not None]
-        los = [v for v in (qspans[f"lo{i}"], dlim[f"lo{i}"]) if v is not None]
-        if his and los:
-            span = max(span, max(his) - min(los))
-    span = max(span, 1e-9)
-    width = w0 if w0 else span / 1024.0
-    q_masks = _mask_map(q, "_qm")
-    d_masks = _mask_map(d, "_dm")
-    offsets = _offsets_sql(n)
-    off_filter = " AND ".join(f"(o[{i}] = 0 OR (_s & {1 << i}) <> 0)" for i in range(n))
-    diff = " + ".join(f"CASE WHEN (_s & {1 << i}) <> 0 THEN (_q{i} - _d{i}) * (_q{i} - _d{i}) ELSE 0D END"
-                      for i in range(n))
-    pending = q.checkpoint()
-    n_pending = pending.count()
-    fan_out = 3 ** n * max(1, d_masks.count("array("))
-    parts = []
-    while True:
-        final = width >= span
-        qe = (pending.withColumn("_dm", F.explode(F.expr(f"coalesce(element_at({d_masks}, {GROUP}), array())")))
-              .withColumn("_s", F.col("_qm").bitwiseAND(F.col("_dm")))
-              .where(F.col("_s") != 0)
-              .withColumn("_c0", F.expr(_cell_sql(n, "_q", width)))
-              .withColumn("_off", F.explode(F.expr(f"filter({offsets}, o -> {off_filter})")))
-              .withColumn("_cell", F.expr("zip_with(_c0, _off, (a, b) -> a + b)"))
-              .drop("_c0", "_off"))
-        de = (d.withColumn("_qm", F.explode(F.expr(f"coalesce(element_at({q_masks}, {GROUP}), array())")))
-              .withColumn("_s", F.col("_qm").bitwiseAND(F.col("_dm")))
-              .where(F.col("_s") != 0)
-              .withColumn("_cell", F.expr(_cell_sql(n, "_d", width))))
-        if n_pending * fan_out <= BROADCAST_ROWS:
-            qe = F.broadcast(qe)
-        cand = qe.join(de.drop("_s"), [GROUP, "_qm", "_dm", "_cell"])
-        if exclude_self:
-            cand = cand.where(F.col("_qid") != F.col("_did"))
-        cand = cand.withColumn("_d2", F.expr(f"({n}D / bit_count(_s)) * ({diff})"))
-        cand = cand.withColumn("_rk2", F.round("_d2", 9))
-        per_query = Window.partitionBy(GROUP, "_qid").orderBy("_rk2", "_did")
-        if ties:
-            top = cand.withColumn("_r", F.rank().over(Window.partitionBy(GROUP, "_qid").orderBy("_rk2"))) \
-                .where(F.col("_r") == 1)
-        else:
-            top = cand.withColumn("_r", F.row_number().over(per_query)).where(F.col("_r") <= k)
-        top = top.select(GROUP, "_qid", "_did", "_r", F.sqrt("_d2").alias("_dist"), *extra).checkpoint()
-        found = top.groupBy(GROUP, "_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_kth"))
-        need = 1 if ties else k
-        ok = (F.col("_n") >= need) & (F.col("_kth") <= F.lit(width))
-        if final:
-            parts.append(top)
-            break
-        done = found.where(ok).select(GROUP, "_qid")
-        parts.append(top.join(done, [GROUP, "_qid"], "left_semi"))
-        pending = pending.join(done, [GROUP, "_qid"], "left_anti").checkpoint()
-        n_pending = pending.count()
-        if n_pending == 0:
-            break
-        width *= 2.0
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col(GROUP).alias(group or GROUP), F.col("_qid").alias("qid"), F.col("_did").alias("did"),
-                      F.col("_r").cast("int").alias("rank"), F.col("_dist").alias("distance"), *extra)
+        alike = Window.partitionBy("_g", *xs).orderBy("_did")
+        offered = (offered.withColumn("_nth", F.row_number().over(alike))
+                   .where(F.col("_nth") <= k + int(exclude_self)).drop("_nth"))
+    offered = written(offered, "neighbour-donors")
+
+    mask = sum((F.when(F.isnan(x), 0).otherwise(1 << i) for i, x in enumerate(xs)), F.lit(0))
+    kinds = offered.groupBy("_g", mask.alias("mask")).agg(F.count("*").alias("size")).collect()
+    share = min(1.0, SAMPLE_POINTS / max(1, sum(row["size"] for row in kinds)))
+    sample = offered.where(F.pmod(F.xxhash64("_did"), F.lit(1 << 30)) < share * (1 << 30)).select("_g", mask.alias("mask"), *xs).toArrow()
+    sample_group, sample_mask, points = sample["_g"].to_numpy(), sample["mask"].to_numpy(), _matrix(sample, n)
+    tiles = Tiles(n)
+    for row in kinds:
+        inside = points[(sample_group == row["_g"]) & (sample_mask == row["mask"])]
+        tiles.plant(row["_g"], row["mask"], inside, max(SAMPLED_IN_TILE, int(TILE_POINTS * share)))
+    result = T.StructType([T.StructField("_g", T.LongType()), asked.schema["_qid"], T.StructField("_d2", T.DoubleType()),
+                           offered.schema["_did"], *[offered.schema[c] for c in extra]])
+    if not kinds:
+        nearest = spark.createDataFrame([], result)
+    else:
+        nearest = _search(asked, offered, tiles.freeze(), xs, k, exclude_self, ties, result)
+    order = Window.partitionBy("_g", "_qid").orderBy("_d2", *([] if ties else ["_did"]))
+    ranked = nearest.withColumn("rank", (F.rank() if ties else F.row_number()).over(order)).where(F.col("rank") <= (1 if ties else k))
+    return written(ranked.join(codes.select(GROUP, "_g"), "_g").select(
+        F.col(GROUP).alias(group or GROUP), F.col("_qid").alias("qid"), F.col("_did").alias("did"),
+        F.col("rank").cast("int").alias("rank"), F.sqrt("_d2").alias("distance"), *extra), "neighbours")
+
+
+def _search(asked: DataFrame, offered: DataFrame, tiles: Tiles, xs: list[str], k: int, exclude_self: bool, ties: bool,
+            result: T.StructType) -> DataFrame:
+    """Each query's nearest donors in every tile that may hold one of its ``k`` nearest."""
+    n, names = len(xs), result.names[3:]
+
+    def deal(batches):
+        for batch in batches:
+            tile = tiles.tile_of(batch.column("_g").to_numpy(), _matrix(batch, n))
+            yield batch.append_column("tile", pa.array(tile))
+
+    dealt = written(offered.mapInArrow(deal, T.StructType([*offered.schema, T.StructField("tile", T.LongType())])), "neighbour-tiles")
+    boxes = dealt.groupBy("tile").agg(F.count("*").alias("size"), *[F.min(x).alias(f"low_{x}") for x in xs],
+                                      *[F.max(x).alias(f"high_{x}") for x in xs]).toArrow()
+    tiles.measure(boxes["tile"].to_numpy(), *(np.column_stack([boxes[f"{side}_{x}"].to_numpy() for x in xs]) for side in ("low", "high")),
+                  boxes["size"].to_numpy())
+    shared = asked.sparkSession.sparkContext.broadcast(tiles)
+
+    def go_home(batches):
+        for batch in batches:
+            tile = shared.value.home(batch.column("_g").to_numpy(), _matrix(batch, n))
+            yield batch.append_column("tile", pa.array(tile)).filter(pa.array(tile >= 0))
+
+    def go_on(batches):
+        for batch in batches:
+            group, x, limit = batch.column("_g").to_numpy(), _matrix(batch, n), batch.column("limit").to_numpy()
+            query, tile = shared.value.reach(group, x, limit * (1 + 1e-9) + 1e-8)
+            new = tile != batch.column("home").to_numpy()[query]
+            visits = batch.take(pa.array(query[new])).select(["_qid", *xs, "_g"])
+            yield visits.append_column("tile", pa.array(tile[new]))
+
+    def compare(visits: DataFrame) -> DataFrame:
+        copies = visits.groupBy("tile").agg((1 + F.floor(F.count("*") / TASK_QUERIES)).alias("copies"))
+        sent = visits.join(copies, "tile").withColumn("copy", F.pmod(F.xxhash64("_qid"), "copies")).drop("copies")
+        ready = dealt.join(copies, "tile").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+
+        def work(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _nearest_in_tile(left, right, n, k, exclude_self, ties, names)
+
+        return sent.groupBy("tile", "copy").cogroup(ready.groupBy("tile", "copy")).applyInArrow(work, result)
+
+    placed = T.StructType([asked.schema["_qid"], *[asked.schema[x] for x in xs], asked.schema["_g"], T.StructField("tile", T.LongType())])
+    homes = written(asked.select("_qid", *xs, "_g").mapInArrow(go_home, placed), "neighbour-visits")
+    first = written(compare(homes), "neighbour-candidates")
+    found = first.groupBy("_g", "_qid").agg(F.count("*").alias("n"), F.max("_d2").alias("furthest"))
+    limit = F.when(F.col("n") >= (1 if ties else k), F.col("furthest")).otherwise(float("inf"))
+    bounded = homes.withColumnRenamed("tile", "home").join(found, ["_g", "_qid"], "left").select(
+        "_qid", *xs, "_g", "home", limit.alias("limit"))
+    return first.unionByName(compare(written(bounded.mapInArrow(go_on, placed), "neighbour-visits")))
