@@ -73,3 +73,16 @@ def test_nearest_donor_means_equal_fill(spark):
         assert d.donor_rank in (1, 2, 3)
     for (rid, col), vals in by_cell.items():
         assert abs(getattr(filled[rid], col) - sum(vals) / len(vals)) < 1e-9
+
+
+def test_knn_on_a_crowded_value_over_many_tiles(spark):
+    rng = random.Random(3)
+    rows = [(i, 80.0 if i % 2 else float(rng.randint(0, 900)), float(rng.randint(0, 60))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    some = df.where("id % 50 = 0 or id % 50 = 1")
+    got = {}
+    for r in knn(some, df, ["a", "b"], 3, qkey="id", dkey="id", exclude_self=True).collect():
+        got.setdefault(r.qid, {})[r["rank"]] = r.did
+    for key, a, b in (r for r in rows if r[0] % 50 < 2):
+        near = sorted(((a - x) ** 2 + (b - y) ** 2, other) for other, x, y in rows if other != key)[:3]
+        assert [got[key][i] for i in (1, 2, 3)] == [other for _, other in near]
