@@ -21,6 +21,8 @@ from screenlab.llm.texts import stored
 from screenlab.sources.tables import read_table
 
 LEAST_LANGUAGE_SHARE = 0.5
+# Texts that share this much of their passages are copies for training.
+LEAST_COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return docs.join(find_near_copies(docs).where("not kept"), "doc_id", "left_anti")
+    return docs.join(find_near_copies(docs, LEAST_COPY_PERCENT).where("not kept"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

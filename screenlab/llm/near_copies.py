@@ -29,11 +29,10 @@ from screenlab.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
-BANDS, BAND_MINIMA = 24, 6
 # The bands use the first half of the minima; comparisons use all.
-MINIMA = 2 * BANDS * BAND_MINIMA
-# Four standard deviations of the signature's estimate at the threshold.
-SIGNATURE_MARGIN = 0.084
+MINIMA = 288
+# At most this share of the pairs at the threshold has no band in common.
+MISSED = 2e-5
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -70,14 +69,31 @@ def signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _summarise(batch: pa.RecordBatch) -> pa.RecordBatch:
+def band_shape(least_percent: int) -> tuple[int, int]:
+    """The number of bands and of minima in each: as many minima as still let nearly
+    all pairs at the threshold meet."""
+    for size in range(MINIMA // 2, 1, -1):
+        bands = MINIMA // 2 // size
+        if (1 - (least_percent / 100) ** size) ** bands <= MISSED:
+            return bands, size
+    return MINIMA // 2, 1
+
+
+def least_agreement(least_percent: int) -> float:
+    """What signatures of linked texts agree on at least: the threshold less four
+    standard deviations of the estimate."""
+    share = least_percent / 100
+    return share - 4 * (share * (1 - share) / MINIMA) ** 0.5
+
+
+def _summarise(batch: pa.RecordBatch, n_bands: int, size: int) -> pa.RecordBatch:
     keys, bounds = shingle_sets(batch.column("text"))
     minima = signatures(keys, bounds)
     total = np.zeros(len(keys) + 1, dtype=np.uint64)
     np.cumsum(mix(keys), out=total[1:])
-    weights = np.uint64(0x9E3779B97F4A7C15) ** np.arange(BAND_MINIMA, dtype=np.uint64)
-    bands = mix((minima[:, :BANDS * BAND_MINIMA].reshape(-1, BANDS, BAND_MINIMA) * weights).sum(axis=2, dtype=np.uint64)
-                + np.arange(BANDS, dtype=np.uint64))
+    weights = np.uint64(0x9E3779B97F4A7C15) ** np.arange(size, dtype=np.uint64)
+    bands = mix((minima[:, :n_bands * size].reshape(-1, n_bands, size) * weights).sum(axis=2, dtype=np.uint64)
+                + np.arange(n_bands, dtype=np.uint64))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
          pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64), pa.int64()),
@@ -92,26 +108,26 @@ def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw, pa.binary())], ["doc_id", "shingles"])
 
 
-def _agreement(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _agreement(batches: Iterable[pd.DataFrame], least_percent: int) -> Iterator[pd.DataFrame]:
     """Keep pairs whose signatures agree well enough for the threshold."""
     for pairs in batches:
         if len(pairs):
             left, right = (np.frombuffer(b"".join(pairs[side]), np.uint8).reshape(-1, MINIMA) for side in ("sa", "sb"))
-            yield pairs.loc[(left == right).mean(axis=1) >= LEAST_PERCENT / 100 - SIGNATURE_MARGIN, ["a", "b"]]
+            yield pairs.loc[(left == right).mean(axis=1) >= least_agreement(least_percent), ["a", "b"]]
 
 
-def _linked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _linked(batches: Iterable[pd.DataFrame], least_percent: int) -> Iterator[pd.DataFrame]:
     """Keep pairs whose full sets overlap enough."""
     for pairs in batches:
         keep = np.zeros(len(pairs), dtype=bool)
         for i, (left, right) in enumerate(zip(pairs["sa"], pairs["sb"])):
             left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
             shared = len(np.intersect1d(left, right, assume_unique=True))
-            keep[i] = 100 * shared >= LEAST_PERCENT * (len(left) + len(right) - shared)
+            keep[i] = 100 * shared >= least_percent * (len(left) + len(right) - shared)
         yield pairs.loc[keep, ["a", "b"]]
 
 
-def _across(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _across(batches: Iterable[pd.DataFrame], least_percent: int) -> Iterator[pd.DataFrame]:
     """In each bucket, pairs of different components whose signatures agree well
     enough.  A pair is only found in the first bucket that both are in.  Rows come sorted by bucket; one that ends a batch may go on in the next."""
     held = None
@@ -119,12 +135,12 @@ def _across(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
         last = int(np.searchsorted(rows["bucket"], rows["bucket"].iloc[-1])) if len(rows) else 0
         held = rows.iloc[last:]
-        yield from map(_compare, (group for _, group in rows.iloc[:last].groupby("bucket", sort=False)))
+        yield from (_compare(group, least_percent) for _, group in rows.iloc[:last].groupby("bucket", sort=False))
     if held is not None and len(held):
-        yield _compare(held)
+        yield _compare(held, least_percent)
 
 
-def _compare(bucket: pd.DataFrame) -> pd.DataFrame:
+def _compare(bucket: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     minima = np.frombuffer(b"".join(bucket["signature"]), np.uint8).reshape(-1, MINIMA)
     ids, owners = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
     bands, here = np.stack(bucket["bands"]), bucket["bucket"].iloc[0]
@@ -133,7 +149,7 @@ def _compare(bucket: pd.DataFrame) -> pd.DataFrame:
     names, sizes = np.unique(owners, return_counts=True)
     for i in np.flatnonzero(owners != names[np.argmax(sizes)]):
         other = np.flatnonzero(owners != owners[i])
-        near = other[(minima[other] == minima[i]).mean(axis=1) >= LEAST_PERCENT / 100 - SIGNATURE_MARGIN]
+        near = other[(minima[other] == minima[i]).mean(axis=1) >= least_agreement(least_percent)]
         near = near[bands[i, np.argmax(bands[near] == bands[i], axis=1)] == here]
         found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -146,18 +162,19 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def find_near_copies(documents: DataFrame) -> DataFrame:
+def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
     Only ``doc_id`` and ``text`` are read.  Documents whose sets overlap by at
-    least ``LEAST_PERCENT`` of their union are linked; a component is named by
+    least ``least_percent`` of their union are linked; a component is named by
     its smallest id, and that document is kept.  A document without words is
     linked with nothing.  Rows with a null id form no links and have a null
     component; repeated rows share their document's component.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     ship_package(rows.sparkSession)
-    table = stored(map_slices(rows, _summarise, "doc_id long, n_shingles long, set_key long, bands array<long>, signature binary"),
+    shape = band_shape(least_percent)
+    table = stored(map_slices(rows, lambda batch: _summarise(batch, *shape), "doc_id long, n_shingles long, set_key long, bands array<long>, signature binary"),
                    "minima")
     known = table.where("n_shingles > 0 and doc_id is not null")
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
@@ -177,17 +194,17 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
                   .dropDuplicates(["doc_id"]), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return stored(_with_both(pairs, sets, "shingles").mapInPandas(_linked, "a long, b long"), "links")
+        return stored(_with_both(pairs, sets, "shingles").mapInPandas(lambda pairs: _linked(pairs, least_percent), "a long, b long"), "links")
 
     stars = (members.join(centres, "bucket").select("doc_id", F.explode("centres").alias("centre")).where("doc_id <> centre")
              .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct())
-    links = confirmed(_with_both(stars, minima, "signature").mapInPandas(_agreement, "a long, b long"))
+    links = confirmed(_with_both(stars, minima, "signature").mapInPandas(lambda pairs: _agreement(pairs, least_percent), "a long, b long"))
     found = stored(connected_components(links), "found")
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = (placed.join(mixed, "bucket", "left_semi").join(minima, "doc_id").repartition("bucket")
-            .sortWithinPartitions("bucket").mapInPandas(_across, "a long, b long").distinct())
+            .sortWithinPartitions("bucket").mapInPandas(lambda rows: _across(rows, least_percent), "a long, b long").distinct())
     links = links.unionByName(confirmed(left.join(stars, ["a", "b"], "left_anti")))
 
     merged = connected_components(links).withColumnRenamed("node", "first")

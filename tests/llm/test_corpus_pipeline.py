@@ -19,3 +19,13 @@ def test_stages_in_a_row(spark, sf_mid):
             assert docs.columns == columns
     assert 900 < kept["languages"] and 500 < kept["near_copies"] <= kept["languages"]
     assert kept["benchmark_leaks"] == kept["personal_data"] == kept["packing"]
+
+
+def test_copies_with_a_fifth_of_their_passages_changed_are_dropped(spark):
+    words = [f"w{i}" for i in range(204)]
+    edited = list(words)
+    for place in (20, 60, 100, 140):
+        edited[place] = f"x{place}"
+    # 180 of 220 distinct five-word passages are common: 0.82.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]

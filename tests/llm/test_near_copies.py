@@ -8,7 +8,7 @@ import re
 import pytest
 
 from screenlab.llm.components import connected_components
-from screenlab.llm.near_copies import find_near_copies
+from screenlab.llm.near_copies import MINIMA, band_shape, find_near_copies
 
 
 def shingles(text: str | None) -> frozenset:
@@ -33,16 +33,16 @@ def components(pairs: list[tuple[int, int]], nodes: list[int]) -> dict[int, int]
     return {n: top(n) for n in nodes}
 
 
-def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+def brute_force(texts: dict[int, str | None], least_percent: int = 85) -> dict[int, tuple[int, int, bool]]:
     sets = {i: shingles(t) for i, t in texts.items()}
     ids = [i for i in sets if sets[i]]
     pairs = [(a, b) for k, a in enumerate(ids) for b in ids[:k]
-             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if 100 * len(sets[a] & sets[b]) >= least_percent * len(sets[a] | sets[b])]
     return {i: (len(sets[i]), c, c == i) for i, c in components(pairs, list(sets)).items()}
 
 
-def result(frame) -> dict[int, tuple[int, int, bool]]:
-    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in find_near_copies(frame).collect()}
+def result(frame, *limit: int) -> dict[int, tuple[int, int, bool]]:
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in find_near_copies(frame, *limit).collect()}
 
 
 def test_documents_equal_brute_force(spark, sf_mid):
@@ -50,6 +50,19 @@ def test_documents_equal_brute_force(spark, sf_mid):
     assert result(frame) == brute_force({r.doc_id: r.text for r in frame.collect()})
 
 
+def test_documents_at_a_lower_limit(spark, sf_mid):
+    frame = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    texts = {r.doc_id: r.text for r in frame.collect()}
+    assert result(frame, 80) == brute_force(texts, 80) != brute_force(texts)
+
+
+def test_bands_find_nearly_all_pairs_at_the_limit():
+    for percent in (50, 70, 80, 85, 95):
+        bands, size = band_shape(percent)
+        assert bands * size <= MINIMA // 2
+        assert (1 - (percent / 100) ** size) ** bands < 0.001 or size == 1
+
+
 @pytest.mark.parametrize("edits", [3, 8])
 def test_large_group_of_edited_copies(spark, edits):
     draw = random.Random(edits)
