@@ -9,7 +9,8 @@ first.  Then every bucket's members are only compared with two of them: a random
 one, and the one that shares most buckets with others, as that is the least
 edited copy and most like the rest.  This joins nearly all that belongs
 together.  What is left are buckets that hold several components: there, and
-only between components, all members' signatures are compared.
+only between components, all members' sets are compared.  Such buckets are cut
+into tiles of bounded size, and every two tiles are a task of their own.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LEAST_PERCENT = 85
 MINIMA = 288
 # At most this share of the pairs at the threshold has no band in common.
 MISSED = 2e-5
+# Shingles in a tile; each text counts as some more, as it also costs comparisons.
+TILE_LOAD, TEXT_LOAD = 500_000, 1000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -128,32 +131,66 @@ def _linked(batches: Iterable[pd.DataFrame], least_percent: int) -> Iterator[pd.
 
 
 def _across(batches: Iterable[pd.DataFrame], least_percent: int) -> Iterator[pd.DataFrame]:
-    """In each bucket, pairs of different components whose signatures agree well
-    enough.  A pair is only found in the first bucket that both are in.  Rows come sorted by bucket; one that ends a batch may go on in the next."""
-    held = None
+    """Links between components in each pair of tiles.  Rows come sorted by task; one
+    that ends a batch may go on in the next."""
+    held: list[pd.DataFrame] = []
     for rows in batches:
-        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-        last = int(np.searchsorted(rows["bucket"], rows["bucket"].iloc[-1])) if len(rows) else 0
-        held = rows.iloc[last:]
-        yield from (_compare(group, least_percent) for _, group in rows.iloc[:last].groupby("bucket", sort=False))
-    if held is not None and len(held):
-        yield _compare(held, least_percent)
-
-
-def _compare(bucket: pd.DataFrame, least_percent: int) -> pd.DataFrame:
-    minima = np.frombuffer(b"".join(bucket["signature"]), np.uint8).reshape(-1, MINIMA)
-    ids, owners = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
-    bands, here = np.stack(bucket["bands"]), bucket["bucket"].iloc[0]
+        for _, group in rows.groupby("task", sort=False):
+            if held and held[0]["task"].iloc[0] != group["task"].iloc[0]:
+                yield _compare(pd.concat(held), least_percent)
+                held = []
+            held.append(group)
+    if held:
+        yield _compare(pd.concat(held), least_percent)
+
+
+def _compare(rows: pd.DataFrame, least_percent: int) -> pd.DataFrame:
+    """Compare the full sets of two tiles, or of one tile with itself.  Components that
+    a link joins count as one from then on, so there are fewer links than rows."""
+    ids, owners, sides = (rows[name].to_numpy(copy=True) for name in ("doc_id", "component", "side"))
+    sizes = rows["shingles"].map(len).to_numpy() // 8
+    starts = np.cumsum(sizes) - sizes
+    names, codes = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True)
+    own = np.zeros(len(names), dtype=bool)
+    alone = sides.min() == sides.max()
     found = [np.zeros((0, 2), dtype=np.int64)]
     # Members of the largest component need no comparison among themselves.
-    names, sizes = np.unique(owners, return_counts=True)
-    for i in np.flatnonzero(owners != names[np.argmax(sizes)]):
-        other = np.flatnonzero(owners != owners[i])
-        near = other[(minima[other] == minima[i]).mean(axis=1) >= least_agreement(least_percent)]
-        near = near[bands[i, np.argmax(bands[near] == bands[i], axis=1)] == here]
-        found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pd.DataFrame(pairs, columns=["a", "b"])
+    components, counts = np.unique(owners, return_counts=True)
+    for i in np.flatnonzero(owners != components[np.argmax(counts)]):
+        other = (owners != owners[i]) & (alone | (sides != sides[i]))
+        if not other.any():
+            continue
+        mine = codes[starts[i]:starts[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        own[mine] = False
+        near = np.flatnonzero(other & (100 * shared >= least_percent * (sizes + sizes[i] - shared)))
+        joined, first = np.unique(owners[near], return_index=True)
+        found.append(np.column_stack([np.full(len(first), ids[i]), ids[near[first]]]))
+        owners[np.isin(owners, joined)] = owners[i]
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def tile_pairs(placed: DataFrame) -> DataFrame:
+    """``task, side, doc_id, component``: the members of every two tiles to compare.
+
+    Each bucket with several components is cut into tiles of about ``TILE_LOAD``.  A
+    component that would fill a tile has tiles of its own, which are not compared with
+    each other; the others share tiles, which are also compared with themselves."""
+    large = F.col("load") > TILE_LOAD
+    sizes = placed.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.when(~large, F.col("load"))).alias("rest")).where("n > 1")
+    sizes = sizes.join(mixed, "bucket").select(
+        "bucket", "component", large.alias("large"), F.ceil(F.when(large, F.col("load")).otherwise(F.col("rest")) / TILE_LOAD).alias("n"))
+    tile = F.struct("large", F.when(F.col("large"), F.col("component")).otherwise(0).alias("owner"),
+                    F.pmod(F.xxhash64("doc_id"), "n").alias("number"))
+    members = stored(placed.join(sizes, ["bucket", "component"]).select("bucket", "doc_id", "component", tile.alias("tile")), "tiles")
+    tiles = members.select("bucket", "tile").distinct()
+    pairs = (tiles.withColumnRenamed("tile", "low").join(tiles.withColumnRenamed("tile", "high"), "bucket")
+             .where("low <= high and not (low.large and high.large and low.owner = high.owner)")
+             .select("bucket", F.xxhash64("bucket", "low", "high").alias("task"),
+                     F.explode(F.expr("array_distinct(array(low, high))")).alias("tile"), F.col("low").alias("first")))
+    return members.join(pairs, ["bucket", "tile"]).select("task", (F.col("tile") != F.col("first")).cast("int").alias("side"), "doc_id", "component")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -180,7 +217,8 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
     first = equal.select(F.col("first").alias("doc_id"))
 
-    members = known.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket")).distinct()
+    members = (known.join(first, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+               .groupBy("doc_id", "bucket").agg((F.max("n_shingles") + TEXT_LOAD).alias("load")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     crowd = members.groupBy("doc_id").agg(F.sum("n").alias("crowd"))
@@ -188,7 +226,7 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
         F.array(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")),
                 F.max_by("doc_id", F.struct("crowd", "doc_id"))).alias("centres"))
     candidates = members.select("doc_id").distinct()
-    minima = known.join(candidates, "doc_id", "left_semi").select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
+    minima = known.join(candidates, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
     # The candidates grow with the corpus, so they are never broadcast.
     sets = stored(map_slices(rows.join(candidates.hint("merge"), "doc_id", "left_semi"), _sets, "doc_id long, shingles binary")
                   .dropDuplicates(["doc_id"]), "shingles")
@@ -201,11 +239,10 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     links = confirmed(_with_both(stars, minima, "signature").mapInPandas(lambda pairs: _agreement(pairs, least_percent), "a long, b long"))
     found = stored(connected_components(links), "found")
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = (placed.join(mixed, "bucket", "left_semi").join(minima, "doc_id").repartition("bucket")
-            .sortWithinPartitions("bucket").mapInPandas(lambda rows: _across(rows, least_percent), "a long, b long").distinct())
-    links = links.unionByName(confirmed(left.join(stars, ["a", "b"], "left_anti")))
+        "bucket", "doc_id", "load", F.coalesce("component", "doc_id").alias("component"))
+    across = (tile_pairs(placed).join(sets, "doc_id").repartition("task").sortWithinPartitions("task")
+              .mapInPandas(lambda rows: _across(rows, least_percent), "a long, b long"))
+    links = links.unionByName(across)
 
     merged = connected_components(links).withColumnRenamed("node", "first")
     groups = equal.join(merged, "first", "left").select("n_shingles", "set_key", F.coalesce("component", "first").alias("component_id"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
+from screenlab.llm import near_copies
 from screenlab.llm.components import connected_components
 from screenlab.llm.near_copies import MINIMA, band_shape, find_near_copies
 
@@ -77,6 +79,35 @@ def test_large_group_of_edited_copies(spark, edits):
     assert result(frame) == brute_force(texts)
 
 
+def test_families_that_are_nearly_alike_in_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE_LOAD", 20_000)
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    other = [f"y{i}" if i % 60 == 7 else word for i, word in enumerate(base)]
+    texts: dict[int, str | None] = {}
+    for i in range(160):
+        words = list(base if i % 2 else other)
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(300)] = f"x{draw.randint(0, 10**6)}"
+        texts[i] = " ".join(words)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for percent in (85, 90):
+        assert result(frame, percent) == brute_force(texts, percent)
+
+
+def test_tiles_are_small_and_bring_all_components_together(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE_LOAD", 20)
+    owners = {i: 0 if i < 100 else 100 if i < 180 else i - i % 2 for i in range(240)}
+    placed = spark.createDataFrame([(5, i, 1, c) for i, c in owners.items()] + [(6, 1, 1, 0), (6, 2, 1, 0)],
+                                   "bucket long, doc_id long, load long, component long")
+    tasks = defaultdict(lambda: ([], []))
+    for row in near_copies.tile_pairs(placed).collect():
+        tasks[row.task][row.side].append(row.doc_id)
+    met = {frozenset((a, b)) for low, high in tasks.values() for a in low for b in high or low}
+    assert all(frozenset((a, b)) in met for a in owners for b in owners if owners[a] != owners[b])
+    assert max(len(low) + len(high) for low, high in tasks.values()) < 100
+
+
 def test_odd_tables(spark):
     frame = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "a b")], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.component_id) for r in find_near_copies(frame).collect())
