@@ -8,7 +8,9 @@ search ends at the minimum length.  Intervals of a single suffix are dropped on
 the way, as no other place begins like them.
 
 Only strings near a shared shorter run reach a suffix array.  They are dealt by
-that run, so all places of one string meet in one part.
+that run, so all places of one string meet in one part.  A run with very many
+different surroundings would fill its part, so strings near such a run are cut
+out one by one and dealt by their own hash.
 """
 
 from __future__ import annotations
@@ -19,15 +21,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenlab.llm.shared_keys import (KEYS, anchors, contains, covered, gather, into_blocks, least_runs, narrow,
                                        pack_keys, repeated_keys, with_replies)
-from screenlab.llm.texts import range_hashes, text_bytes, window_hashes
+from screenlab.llm.texts import map_slices, range_hashes, text_bytes, window_hashes
 from screenlab.sources.tables import read_table
 
 STRING_BYTES = 50
 RUN_BYTES = 20
 WIDTH = STRING_BYTES - RUN_BYTES + 1
+# Runs in more different pieces than this are hot, as counted on one text in SAMPLED.
+HOT_PIECES, SAMPLED = 16_000, 64
 # Never part of UTF-8 text.
 SEPARATOR = 0xFF
 
@@ -49,7 +54,8 @@ class Pieces:
     keys: np.ndarray
 
 
-def cut_pieces(texts: pa.ChunkedArray) -> Pieces:
+def cut_pieces(texts: pa.ChunkedArray, hot: np.ndarray) -> Pieces:
+    """Strings at the sorted ``hot`` runs are pieces of their own."""
     data, offsets = text_bytes(texts.combine_chunks())
     units = data + np.uint64(1)
     runs = window_hashes(units, RUN_BYTES)
@@ -58,6 +64,8 @@ def cut_pieces(texts: pa.ChunkedArray) -> Pieces:
     inside = owner[:len(least)] == owner[len(owner) - len(least):]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1] | (least[1:] != least[:-1]) | (owner[1:len(least)] != owner[:max(0, len(least) - 1)])
+    if len(hot):
+        opens |= inside & contains(hot, least)
     starts = np.flatnonzero(opens)
     groups = np.cumsum(opens)[inside] - 1
     sizes = np.bincount(groups, minlength=len(starts))
@@ -65,6 +73,24 @@ def cut_pieces(texts: pa.ChunkedArray) -> Pieces:
     return Pieces(data, offsets, least[inside], starts, sizes, owner[starts], keys)
 
 
+def runs_of(pieces: Pieces) -> np.ndarray:
+    """The run that each piece's strings share."""
+    return pieces.least[np.cumsum(pieces.sizes) - pieces.sizes]
+
+
+def hot_runs(documents: DataFrame) -> np.ndarray:
+    """Runs with many different surroundings, sorted.  They only decide where strings
+    are compared, so an estimate from a sample does not affect the result."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = cut_pieces(pa.chunked_array([batch.column("text")]), np.zeros(0, np.uint64))
+        return pa.RecordBatch.from_arrays([pa.array(runs_of(found).view(np.int64)), pa.array(found.keys.view(np.int64))], ["run", "piece"])
+
+    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    counts = map_slices(sample, work, "run long, piece long").distinct().groupBy("run").count()
+    rows = counts.where(F.col("count") > HOT_PIECES / SAMPLED).select("run").collect()
+    return np.sort(np.array([row.run for row in rows], dtype=np.int64).view(np.uint64))
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All places in the given ranges, one range after another."""
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -92,9 +118,10 @@ def alike(text: np.ndarray, length: int) -> np.ndarray:
     if the ``length`` bytes from there are equal and free of separators.  A place
     without an equal has -1.  The text begins with a separator."""
     order = by_beginning(text, length)
-    # 32 bits are enough for places in one part, which is a few blocks long.
-    rank = np.empty(len(text), dtype=np.int32)
-    rank[order] = np.arange(len(text), dtype=np.int32)
+    # 32 bits are mostly enough, as a part is a few blocks long.
+    kind = np.int32 if len(text) < 1 << 31 else np.int64
+    rank = np.empty(len(text), dtype=kind)
+    rank[order] = np.arange(len(text), dtype=kind)
     transform = text[order - 1]
     before = rank[order - 1]
     # All suffixes that begin with the same byte form the first intervals.
@@ -170,6 +197,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     all others, and a null text is empty.
     """
     blocks, parts = into_blocks(documents)
+    hot = documents.sparkSession.sparkContext.broadcast(hot_runs(documents))
 
     def send_runs(rows: pa.Table) -> pa.Table:
         data, _ = text_bytes(rows["text"].combine_chunks())
@@ -178,12 +206,12 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         return pack_keys(rows["block"][0].as_py(), runs[places], parts, "u4")
 
     def send_pieces(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        found = cut_pieces(rows["text"])
-        run = found.least[np.cumsum(found.sizes) - found.sizes]
+        found = cut_pieces(rows["text"], hot.value)
+        run = runs_of(found)
         near = np.flatnonzero(contains(gather(replies, "u4"), narrow(run)))
         docs = _ids(rows)[found.owner]
         near = near[_first_of_each(found.keys[near], docs[near])]
-        part = (run[near] % np.uint64(parts)).astype(np.int64)
+        part = (np.where(contains(hot.value, run[near]), found.keys[near], run[near]) % np.uint64(parts)).astype(np.int64)
         near, part = near[np.argsort(part, kind="stable")], np.sort(part)
         names, cuts = np.unique(part, return_index=True)
         padded = np.r_[found.data, np.uint8(SEPARATOR)]
@@ -198,7 +226,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
                         ["part", "block", "docs", "sizes", "bytes"])
 
     def remove(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        found, docs = cut_pieces(rows["text"]), _ids(rows)
+        found, docs = cut_pieces(rows["text"], hot.value), _ids(rows)
         keys, sizes, earlier = (np.frombuffer(b"".join(replies[name].to_pylist()), kind)
                                 for name, kind in (("keys", "u8"), ("sizes", "i4"), ("earlier", "?")))
         begins = np.cumsum(sizes) - sizes

@@ -7,9 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from screenlab.llm import shared_keys
+from screenlab.llm import repeated_bytes, shared_keys
 from screenlab.llm.repeated_bytes import alike, remove_repeated_bytes
 
 
@@ -62,6 +63,22 @@ def test_planted_and_periodic_strings(spark, monkeypatch, block_bytes):
     assert result(frame) == brute_force(texts)
 
 
+def test_a_phrase_in_many_surroundings_is_dealt_string_by_string(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(repeated_bytes, "SAMPLED", 1)
+    monkeypatch.setattr(repeated_bytes, "HOT_PIECES", 20)
+    draw = random.Random(3)
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    ends = [letters(40) for _ in range(30)]
+    texts: dict[int, str | None] = {i: letters(60) + " under the terms of the licence " + draw.choice(ends) for i in range(200)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    hot = repeated_bytes.hot_runs(frame)
+    found = repeated_bytes.cut_pieces(pa.chunked_array([list(texts.values())]), hot)
+    near = np.isin(repeated_bytes.runs_of(found), hot)
+    assert near.sum() > 200 and (found.sizes[near] == 1).all()
+    assert result(frame) == brute_force(texts)
+
+
 def test_documents(spark, sf_small):
     frame = spark.read.parquet(f"{sf_small}/documents.parquet")
     assert result(frame) == brute_force({r.doc_id: r.text for r in frame.collect()})
