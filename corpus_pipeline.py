@@ -16,7 +16,7 @@ from screenlab.llm.languages import UNKNOWN, identify_languages
 from screenlab.llm.near_copies import find_near_copies
 from screenlab.llm.packing import VOCABULARY, pack
 from screenlab.llm.pair_merges import vocabulary_path
-from screenlab.llm.personal_data import find_personal_data
+from screenlab.llm.personal_data import redact_texts
 from screenlab.llm.texts import stored
 from screenlab.sources.tables import read_table
 
@@ -25,29 +25,49 @@ LEAST_LANGUAGE_SHARE = 0.5
 LEAST_COPY_PERCENT = 80
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Give every row a ``row_key``, as ids may be missing or repeated.  The rows are
+    written, because the keys could differ if they were computed again."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """The rows with their key in place of the document's id."""
+    return rows.withColumn("doc_id", F.col("row_key"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a language or without a main one."""
-    found = identify_languages(docs, docs)
+    rows = with_keys(docs)
+    found = identify_languages(by_key(rows), rows)
     unclear = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SHARE))
-    return docs.join(unclear, "doc_id", "left_anti")
+    return rows.join(unclear.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return docs.join(find_near_copies(docs, LEAST_COPY_PERCENT).where("not kept"), "doc_id", "left_anti")
+    """Keep the first document of each group of near-duplicates, and one row of it.
+    Texts without words are only copies if their ids are equal, too."""
+    rows = with_keys(docs)
+    found = find_near_copies(by_key(rows), LEAST_COPY_PERCENT).select(F.col("doc_id").alias("row_key"), "n_shingles", "component_id")
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\r\x0B\f]"), F.lit(False))
+    ids = rows.select("row_key", F.col("doc_id").alias("id"), F.when(~has_words, F.struct("doc_id", "text")).alias("blank"))
+    firsts = (ids.join(found, "row_key").groupBy(F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"), "blank")
+              .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")).alias("first")))
+    return rows.join(firsts.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    return docs.join(find_leaks(docs, read_table(spark, folder, "benchmark")), "doc_id", "left_anti")
+    rows = with_keys(docs)
+    leaks = find_leaks(by_key(rows), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("row_key"))
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    texts = find_personal_data(docs).where("size(spans) > 0").select("doc_id", "redacted")
-    changed = docs.join(texts.dropDuplicates(["doc_id"]), "doc_id", "left")
-    return changed.withColumns({"text": F.coalesce("redacted", "text"),
-                                "n_chars": F.coalesce(F.length("redacted").cast("long"), "n_chars")}).select(docs.columns)
+    changed = redact_texts(docs.withColumn("length_before", F.length("text")))
+    length = F.length("text").cast("long")
+    return changed.withColumn("n_chars", F.when(length != F.col("length_before"), length).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -136,6 +136,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                       "doc_id long, spans array<struct<kind: string, start: long, end: long>>, redacted string")
 
 
+def redact_texts(documents: DataFrame) -> DataFrame:
+    """The same rows and columns, with the personal data in ``text`` replaced by its kind."""
+    automata: list[ahocorasick.Automaton] = []
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not automata:
+            automata.append(build_anchors())
+        column = batch.column("text")
+        texts = [text and redact(text, find_spans(automata[0], text)) for text in column.to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, column.type))
+
+    return map_slices(documents, work, documents.schema)
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found = find_personal_data(read_table(spark, folder, "documents")).drop("redacted")

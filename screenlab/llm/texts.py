@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from screenlab.session import ship_package, work_path
 
@@ -30,7 +31,7 @@ _WORD_BASE = 0xD6E8FEB86659FD93
 
 
 def map_slices(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
-               schema: str, size_by: str = "text") -> DataFrame:
+               schema: str | StructType, size_by: str = "text") -> DataFrame:
     """Apply ``work`` to Arrow slices whose ``size_by`` column stays near
     ``SLICE_BYTES`` (a single longer text makes a slice of its own)."""
     ship_package(frame.sparkSession)

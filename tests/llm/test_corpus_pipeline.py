@@ -29,3 +29,15 @@ def test_copies_with_a_fifth_of_their_passages_changed_are_dropped(spark):
     # 180 of 220 distinct five-word passages are common: 0.82.
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]
+
+
+def test_rows_with_missing_and_repeated_ids(spark):
+    # The texts and addresses are made up for this test.
+    one, two = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "vw")
+    rows = [(None, f"{one} ann@example.org"), (7, f"{two} bob@example.org"), (7, one), (5, two), (5, two), (None, two), (3, ""), (3, ""), (4, "")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    blanked = corpus_pipeline.blank_personal_data(spark, docs, "").collect()
+    texts = [t.replace("ann@example.org", "<email>").replace("bob@example.org", "<email>") for _, t in rows]
+    assert sorted((r.text, r.n_chars) for r in blanked) == sorted((t, len(t)) for t in texts)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, ""), (4, ""), (5, two), (7, one)]
