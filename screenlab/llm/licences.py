@@ -82,7 +82,8 @@ def rarest_words(documents: DataFrame, notices: list[Notice]) -> list[dict[str,
     """For each notice, the words to index and their positions.  Words are ranked by the
     number of documents that have them, so the driver gets one row per notice word."""
     known = sorted({word for notice in notices for word in notice.words})
-    shared = documents.select(F.explode(F.array_intersect(words_of("text"), strings(known))).alias("word"))
+    # A plain explode would have Spark split every text once more, to skip those without such words.
+    shared = documents.select(F.explode_outer(F.array_intersect(words_of("text"), strings(known))).alias("word"))
     documents_with = {row["word"]: row["count"] for row in shared.groupBy("word").count().collect()}
     index = []
     for notice in notices:

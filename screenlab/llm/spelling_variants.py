@@ -46,7 +46,8 @@ def words_of(text: str | Column) -> Column:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` for words that are long and frequent enough to be compared."""
-    words = texts.select(F.explode(words_of("text")).alias("word")).where(F.length("word") >= LEAST_LETTERS)
+    # A plain explode would have Spark split every text once more, to skip those without words.
+    words = texts.select(F.explode_outer(words_of("text")).alias("word")).where(F.length("word") >= LEAST_LETTERS)
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TIMES)
 
 
