@@ -35,8 +35,10 @@ WIDTH = STRING_BYTES - RUN_BYTES + 1
 HOT_PIECES, SAMPLED = 16_000, 64
 # Never part of UTF-8 text.
 SEPARATOR = 0xFF
+# Suffix arrays are built over texts of about this size, which fit a processor's cache.
+TEXT_BYTES = 65_536
 
-PIECES = "part long, block long, docs binary, sizes binary, bytes binary"
+PIECES = "part long, block long, docs binary, runs binary, sizes binary, bytes binary"
 VERDICTS = "block long, keys binary, sizes binary, earlier binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -143,32 +145,49 @@ def alike(text: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def first_documents(pieces: np.ndarray, sizes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The first document of each string in some pieces, given as one text with a separator after each."""
+    lengths = sizes + STRING_BYTES
+    strings = ranges(np.cumsum(lengths) - lengths + 1, sizes)
+    earliest = np.repeat(owner, sizes)
+    group = alike(np.r_[np.uint8(SEPARATOR), pieces], STRING_BYTES)[strings]
+    shared = group >= 0
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group[shared], earliest[shared])
+    earliest[shared] = least[group[shared]]
+    return earliest
+
+
 def _compare(rows: pa.Table) -> pa.Table:
     """Which strings of each piece begin in a document before the piece's own."""
-    docs, sizes, data = ([np.frombuffer(raw, kind) for raw in rows[name].to_pylist()]
-                         for name, kind in (("docs", "i8"), ("sizes", "i4"), ("bytes", "u1")))
-    owner, size, text = (np.concatenate(column) for column in (docs, sizes, data))
+    docs, runs, sizes, data = ([np.frombuffer(raw, kind) for raw in rows[name].to_pylist()]
+                               for name, kind in (("docs", "i8"), ("runs", "u8"), ("sizes", "i4"), ("bytes", "u1")))
+    owner, run, size, text = (np.concatenate(column) for column in (docs, runs, sizes, data))
+    size = size.astype(np.int64)
     lengths = size + STRING_BYTES
     starts = np.cumsum(lengths) - lengths
     every = range_hashes(text + np.uint64(1), starts, starts + lengths - 1)
-    # Equal pieces go in once, with their first document.
-    order = np.lexsort((owner, every))
+    # Equal pieces go in once, with their first document, in order of their runs.
+    order = np.lexsort((owner, every, run))
     first = np.r_[True, every[order][1:] != every[order][:-1]]
     chosen = order[first]
     piece = np.empty(len(every), dtype=np.int64)
     piece[order] = np.cumsum(first) - 1
-    chosen_sizes = size[chosen].astype(np.int64)
-    joined = np.r_[np.uint8(SEPARATOR), text[ranges(starts[chosen], lengths[chosen].astype(np.int64))]]
-    begins = np.cumsum(lengths[chosen]) - lengths[chosen] + 1
-    strings = ranges(begins, chosen_sizes)
+    chosen_sizes, ends = size[chosen], np.cumsum(size[chosen])
     earliest = np.repeat(owner[chosen], chosen_sizes)
-    group = alike(joined, STRING_BYTES)[strings]
-    shared = group >= 0
-    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group[shared], earliest[shared])
-    earliest[shared] = least[group[shared]]
+    # Equal strings have equal runs, so only pieces with the same run are compared.
+    opens = np.r_[True, run[chosen][1:] != run[chosen][:-1]]
+    group = np.cumsum(opens) - 1
+    several = np.flatnonzero(np.bincount(group)[group] > 1)
+    if len(several):
+        before = np.cumsum(lengths[chosen[several]]) - lengths[chosen[several]]
+        _, begins, inverse = np.unique(group[several], return_index=True, return_inverse=True)
+        text_number = before[begins][inverse] // TEXT_BYTES
+        for some in np.split(several, np.flatnonzero(np.diff(text_number)) + 1):
+            pieces = text[ranges(starts[chosen[some]], lengths[chosen[some]])]
+            earliest[ranges(ends[some] - chosen_sizes[some], chosen_sizes[some])] = first_documents(pieces, chosen_sizes[some], owner[chosen[some]])
     at = np.cumsum(chosen_sizes) - chosen_sizes
-    found = earliest[ranges(at[piece], size.astype(np.int64))] < np.repeat(owner, size)
+    found = earliest[ranges(at[piece], size)] < np.repeat(owner, size)
     cuts = np.cumsum([own.sum() for own in sizes])[:-1]
     keys = np.split(every, np.cumsum(list(map(len, sizes)))[:-1])
     return pa.table({"block": rows["block"], "keys": pa.array([own.tobytes() for own in keys], pa.binary()), "sizes": rows["sizes"],
@@ -211,7 +230,9 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         near = np.flatnonzero(contains(gather(replies, "u4"), narrow(run)))
         docs = _ids(rows)[found.owner]
         near = near[_first_of_each(found.keys[near], docs[near])]
-        part = (np.where(contains(hot.value, run[near]), found.keys[near], run[near]) % np.uint64(parts)).astype(np.int64)
+        # A string cut out at a hot run is only equal to its copies, so it counts as its own run.
+        run = np.where(contains(hot.value, run), found.keys, run)
+        part = (run[near] % np.uint64(parts)).astype(np.int64)
         near, part = near[np.argsort(part, kind="stable")], np.sort(part)
         names, cuts = np.unique(part, return_index=True)
         padded = np.r_[found.data, np.uint8(SEPARATOR)]
@@ -220,10 +241,10 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
             lengths = found.sizes[group] + STRING_BYTES
             text = padded[ranges(found.starts[group], lengths)]
             text[np.cumsum(lengths) - 1] = SEPARATOR
-            out.append((docs[group].tobytes(), found.sizes[group].astype("i4").tobytes(), text.tobytes()))
-        columns = [pa.array(list(c), pa.binary()) for c in (zip(*out) if out else [[]] * 3)]
+            out.append((docs[group].tobytes(), run[group].tobytes(), found.sizes[group].astype("i4").tobytes(), text.tobytes()))
+        columns = [pa.array(list(c), pa.binary()) for c in (zip(*out) if out else [[]] * 4)]
         return pa.table([pa.array(names, pa.int64()), pa.array([rows["block"][0].as_py()] * len(names), pa.int64()), *columns],
-                        ["part", "block", "docs", "sizes", "bytes"])
+                        ["part", "block", "docs", "runs", "sizes", "bytes"])
 
     def remove(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found, docs = cut_pieces(rows["text"], hot.value), _ids(rows)

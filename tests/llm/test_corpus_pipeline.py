@@ -41,3 +41,14 @@ def test_rows_with_missing_and_repeated_ids(spark):
     assert sorted((r.text, r.n_chars) for r in blanked) == sorted((t, len(t)) for t in texts)
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(3, ""), (4, ""), (5, two), (7, one)]
+
+
+def test_clashing_names_and_empty_tables(spark, sf_small):
+    text = spark.read.parquet(f"{sf_small}/documents.parquet").where("lang is not null").first().text
+    docs = spark.createDataFrame([(1, text, "en", "a", "b", "c")], "doc_id long, text string, lang string, row_key string, `row.x` string, length_before string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf_small)
+        assert out.columns == docs.columns
+        assert [(r.row_key, r.length_before) for r in out.collect()] == [("a", "c")]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), sf_small).count() == 0
