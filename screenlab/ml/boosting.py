@@ -244,6 +244,23 @@ class BoostedTreesModel:
         scored = data.mapInPandas(score, schema)
         return scored if with_margin else scored.drop("margin")
 
+    def predict_versions(self, df: DataFrame, keep: list[str], versions: dict[str, dict[str, F.Column]]) -> DataFrame:
+        """``keep`` columns plus one 0/1 prediction per version of the features, each
+        named by its key, in one pass over the rows."""
+        ship_package(df.sparkSession)
+        state, width, names = self.to_json(), len(self.features), list(versions)
+        values = [versions[name][f].cast("double").alias(f"_{name}_{f}") for name in names for f in self.features]
+        schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(name, T.IntegerType()) for name in names])
+
+        def score(batches):
+            model = BoostedTreesModel.from_json(state)
+            for pdf in batches:
+                x = pdf.iloc[:, len(keep):].to_numpy(dtype=float, na_value=np.nan)
+                found = {name: (model.margins(x[:, i * width:(i + 1) * width]) > 0).astype("int32") for i, name in enumerate(names)}
+                yield pdf[keep].assign(**found)
+
+        return df.select(*keep, *values).mapInPandas(score, schema)
+
 
 def _cuts(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
     probs = [i / max_bins for i in range(1, max_bins)]

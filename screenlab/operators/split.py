@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 TARGET_BUCKET_ROWS = 50_000
 MAX_BITS = 16
+RANGES = 4096
 
 
 def order_hash(key: str, seed: int) -> F.Column:
@@ -73,6 +74,42 @@ def split_flag(df: DataFrame, key: str, seed: int, test_fraction: float = 0.2,
     return hashed.withColumn(flag, mine <= cut).drop("_h")
 
 
+def row_at(rows: DataFrame, order: list[str], position: int) -> tuple[int, ...]:
+    """The ``order`` columns (integers) of the row at a 1-based position in their order.
+
+    Nothing is sorted: rows are counted in ``RANGES`` ranges of a column's values, and
+    the range with the position is divided again until a single value is left.
+    """
+    found = []
+    for column in order:
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        while low < high:
+            width = (high - low) // RANGES + 1
+            part = F.expr(f"(`{column}` - {low}) div {width}")
+            for r in sorted(rows.groupBy(part.alias("part")).count().collect()):
+                if position <= r["count"]:
+                    low, high = low + r.part * width, min(high, low + (r.part + 1) * width - 1)
+                    break
+                position -= r["count"]
+            rows = rows.where(F.col(column).between(low, high))
+        found.append(low)
+    return tuple(found)
+
+
+def latest_rows_flag(df: DataFrame, order: list[str], test_fraction: float, flag: str = "is_test") -> DataFrame:
+    """Add ``flag``: true for exactly the last ``ceil(test_fraction * n)`` rows by ``order``,
+    an instant or integers, which are unique together and not null."""
+    numbers = [(F.unix_micros(c) if kind == "timestamp" else F.col(c).cast("long")).alias(f"o{i}")
+               for i, (c, kind) in enumerate(df.select(*order).dtypes)]
+    keys = df.select(*numbers)
+    n = keys.count()
+    n_old = n - math.ceil(test_fraction * n - 1e-9)
+    if n_old <= 0:
+        return df.withColumn(flag, F.lit(True))
+    last_old = row_at(keys, keys.columns, n_old)
+    return df.withColumn(flag, F.struct(*numbers) > F.struct(*[F.lit(v).cast("long").alias(f"o{i}") for i, v in enumerate(last_old)]))
+
+
 def dense_positions(df: DataFrame, key: str, seed: int, pos_col: str = "_pos") -> tuple[DataFrame, int]:
     """Number rows 0..n-1 in hash order; returns the frame and ``n``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import requests as rq
+from ..functions.dates import utc_date
 from ..session import ship_package
 from ..sources.tables import read_table
 from .prepare import current_screenings
@@ -89,7 +90,7 @@ def score_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     unknown = linked.where("patient_id is null").select(
         "channel", F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("visit"))
     delay = (F.unix_micros("at") - F.unix_micros("visit")) / F.lit(1e6)
-    return (seen.unionByName(unknown).withColumn("delay", delay).groupBy("channel", F.to_date("at").alias("day"))
+    return (seen.unionByName(unknown).withColumn("delay", delay).groupBy("channel", utc_date("at").alias("day"))
             .agg(F.count("*").alias("n_scores"), F.count("delay").alias("n_matched"), F.avg("delay").alias("mean_delay"),
                  F.percentile("delay", F.lit(0.5)).alias("median_delay"), F.percentile("delay", F.lit(0.95)).alias("p95_delay"),
                  F.max("delay").alias("max_delay")))

@@ -9,9 +9,7 @@ clean: coerced request values reach the model as they are.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +21,14 @@ from ..operators import resample
 from ..operators.clean import zero_to_null
 from ..operators.impute import FillValues
 from ..session import path_exists, work_path, write_text
-from ..sources.tables import read_table
+from ..sources.tables import input_fingerprint, read_table
 from .modeling import split_rows
 from .prepare import KEY, current_screenings, fill_rules, labelled_rows, load_rules
 from .requests import REQUEST_KEY, coerce, distinct_requests
 
 MAX_SPECS = 10_000
+# What a model depends on.
+INPUT_TABLES = ("screenings", "column_rules", "model_specs")
 
 # Made-up records for spot-checking the served model (glucose, insulin, bmi,
 # age): low, high and borderline values, one without insulin, one repeated.
@@ -56,9 +56,8 @@ def served_spec(spark: SparkSession, folder: str):
 
 
 def served_model_dir(spark: SparkSession, folder: str) -> str:
-    """Where the served model for the tables in ``folder`` is kept."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return work_path(spark, "served_model", digest)
+    """Where the served model for the tables in ``folder``, as they are now, is kept."""
+    return work_path(spark, "served_model", input_fingerprint(spark, folder, INPUT_TABLES))
 
 
 def rebalanced_training(train: DataFrame, features: list[str], label: str, spec) -> DataFrame:
@@ -116,6 +115,27 @@ def predict_batch(spark: SparkSession, folder: str, model_dir: str | None = None
     return model.transform(cleaned, [KEY])
 
 
+def latest_known(current: DataFrame, cols: list[str]) -> DataFrame:
+    """Per ``patient_id``: screenings, the last time, and each column's latest non-null
+    value, all from one aggregate.  At equal times the greater screening id counts."""
+    def latest(name: str) -> F.Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("recorded_at", KEY))).alias(name)
+
+    return current.groupBy("patient_id").agg(F.count("*").alias("n_screenings"), F.max("recorded_at").alias("last_recorded_at"),
+                                             *map(latest, cols))
+
+
+def patient_risk_register(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Every patient once, with the latest known features and outcome and the served
+    model's prediction.  Unknown features are filled for the prediction only."""
+    model, fills = load_served(spark, folder, model_dir)
+    rules = load_rules(spark, folder)
+    current = current_screenings(spark, folder, ["patient_id", "recorded_at", *rules.measures])
+    known = latest_known(zero_to_null(current, rules), [*rules.features, rules.label])
+    filled = {f: F.coalesce(F.col(f).cast("double"), F.lit(fills.values[f])) for f in rules.features}
+    return model.predict_versions(known, known.columns, {"prediction": filled})
+
+
 def probe_predictions(spark: SparkSession, folder: str, records=None, model_dir: str | None = None) -> DataFrame:
     """Predictions for literal records, scored without cleaning."""
     model, _ = load_served(spark, folder, model_dir)

@@ -7,6 +7,8 @@ are declared for streaming sources, which must not infer types.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,3 +83,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def input_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """Names the state of some input tables by their files' sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    parts = [folder.rstrip("/")]
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        parts += sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(path))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -47,8 +48,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if v is pd.NaT:
-        return None
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     return v
 
 
