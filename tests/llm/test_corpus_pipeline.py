@@ -45,7 +45,8 @@ def test_rows_with_missing_and_repeated_ids(spark):
 
 def test_clashing_names_and_empty_tables(spark, sf_small):
     text = spark.read.parquet(f"{sf_small}/documents.parquet").where("lang is not null").first().text
-    docs = spark.createDataFrame([(1, text, "en", "a", "b", "c")], "doc_id long, text string, lang string, row_key string, `row.x` string, length_before string")
+    docs = spark.createDataFrame([(1, text, "en", "web", "a", "b", "c")],
+                                 "doc_id long, text string, lang string, source string, row_key string, `row.x` string, length_before string")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, sf_small)
         assert out.columns == docs.columns
