@@ -169,6 +169,12 @@ _JS_FLOAT_PREFIX = rf"^{_JS_SPACE}([+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)
 _JS_INT_PREFIX = rf"^{_JS_SPACE}([+-]?[0-9]+)"
 
 
+@pandas_udf(T.StringType())
+def _whole_number(values: pd.Series) -> pd.Series:
+    """All digits of whole numbers of any size, and one decimal."""
+    return pd.Series([None if pd.isna(v) or v == float("inf") else f"{int(v)}.0" for v in values], dtype=object)
+
+
 def _one_decimal(x: F.Column) -> F.Column:
     """Round the exact binary value of ``x`` to one decimal, halves away from
     zero, and write it with exactly one decimal.
@@ -189,8 +195,7 @@ def _one_decimal(x: F.Column) -> F.Column:
     digits = F.when(F.length(raw) < 2, F.lpad(raw, 2, "0")).otherwise(raw)
     n = F.length(digits)
     formatted = F.concat(digits.substr(F.lit(1), n - 1), F.lit("."), digits.substr(n, F.lit(1)))
-    large = (F.when(a >= F.lit(1e21), a.cast("string"))
-             .otherwise(F.concat(a.cast("decimal(38,0)").cast("string"), F.lit(".0"))))
+    large = _whole_number(F.when(exact_integers, a))
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, F.when(exact_integers, large).otherwise(formatted))
 

@@ -89,17 +89,15 @@ def _phi(x: np.ndarray) -> np.ndarray:
 
 
 def _bvn_cdf(h: np.ndarray, k: np.ndarray, rho: float) -> np.ndarray:
-    """P(X <= h, Y <= k) for a standard bivariate normal, by quadrature of
-    d/drho Phi2 = phi2 from 0 to rho."""
-    base = _phi(h) * _phi(k)
-    if rho == 0.0:
-        return base
-    t = 0.5 * rho * (_GL_NODES + 1.0)
-    w = 0.5 * rho * _GL_WEIGHTS
+    """P(X <= h, Y <= k) for a standard bivariate normal: the density integrated over the
+    correlation sin(t), for t from 0 on, which stays smooth up to a correlation of 1."""
+    if rho >= 1.0:
+        return _phi(np.minimum(h, k))
+    top = math.asin(rho)
+    t, w = 0.5 * top * (_GL_NODES + 1.0), 0.5 * top * _GL_WEIGHTS
     hh, kk = h[..., None], k[..., None]
-    one = 1.0 - t * t
-    dens = np.exp(-(hh * hh - 2.0 * t * hh * kk + kk * kk) / (2.0 * one)) / (2.0 * math.pi * np.sqrt(one))
-    return base + (dens * w).sum(axis=-1)
+    density = np.exp(-(hh * hh - 2.0 * np.sin(t) * hh * kk + kk * kk) / (2.0 * np.cos(t) ** 2)) / (2.0 * math.pi)
+    return _phi(h) * _phi(k) + (density * w).sum(axis=-1)
 
 
 def _binned_chi2(rho: float, r: int, c: int, n: float) -> float:
@@ -126,12 +124,13 @@ def phik_from_chi2(chi2: float | None, n: float, r: int, c: int) -> float | None
     if chi2 >= chi2_max:
         return 1.0
 
+    # With unequal bins even a correlation of 1 stays below the theoretical maximum.
+    highest = _binned_chi2(1.0, r, c, n)
+
     def scaled(rho: float) -> float:
-        return pedestal + (chi2_max - pedestal) / chi2_max * _binned_chi2(rho, r, c, n)
+        return pedestal + (chi2_max - pedestal) * _binned_chi2(rho, r, c, n) / highest
 
-    lo, hi = 0.0, 0.9999
-    if scaled(hi) <= chi2:
-        return 1.0
+    lo, hi = 0.0, 1.0
     for _ in range(60):
         mid = 0.5 * (lo + hi)
         if scaled(mid) < chi2:

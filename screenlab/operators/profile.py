@@ -73,9 +73,13 @@ def describe(df: DataFrame, cols: list[str], group_cols: list[str] | None = None
     ranked = (counts.withColumn("_obs", observed)
               .withColumn("_end", F.sum("_obs").over(ordered))
               .withColumn("_n", F.sum("_obs").over(whole))
+              .withColumn("_above", v - F.min("value").over(whole))
               .withColumn("_start", F.col("_end") - F.col("_obs")))
+    # Squares of distances from the minimum do not cancel when all values are alike.
+    above = F.col("_above")
     aggs = [F.sum("_cnt").alias("n_rows"), F.first("_n").alias("count"),
-            F.sum(v * F.col("_obs")).alias("_s1"), F.sum(v * v * F.col("_obs")).alias("_s2"),
+            F.sum(v * F.col("_obs")).alias("_sum"),
+            F.sum(above * F.col("_obs")).alias("_s1"), F.sum(above * above * F.col("_obs")).alias("_s2"),
             F.min(v).alias("min"), F.max(v).alias("max")]
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(float(p))
@@ -86,7 +90,7 @@ def describe(df: DataFrame, cols: list[str], group_cols: list[str] | None = None
         aggs.append(F.max(F.when(F.col("_n") > 0, pos - lo)).alias(f"_fr{i}"))
     picked = ranked.groupBy(*keys).agg(*aggs)
     n = F.col("count")
-    mean = F.when(n > 0, F.col("_s1") / n)
+    mean = F.when(n > 0, F.col("_sum") / n)
     var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)))
     quantiles = [(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(quantile_col(p))
                  for i, p in enumerate(probs)]
