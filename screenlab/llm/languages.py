@@ -8,11 +8,11 @@ first, as long as the likelihood rises by more than a penalty per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 # Each byte lies in three trigrams, so their likelihoods count a third each.
 OVERLAP = 3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 # Letters A-Z in lower case; other ASCII characters only separate words.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)],

@@ -36,3 +36,9 @@ def test_empty_tables(spark, labelled):
     frame = spark.createDataFrame([(1, "kala")], "doc_id long, text string")
     assert identify_languages(frame, labelled.limit(0)).collect()[0].lang_pred == "und"
     assert identify_languages(frame.limit(0), labelled).count() == 0
+
+
+def test_numbers_are_no_letters(spark):
+    labelled = spark.createDataFrame([("the cat sat on the mat " * 9, "en")], "text string, lang string")
+    texts = spark.createDataFrame([(1, "½ ② Ⅷ 12"), (2, "the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(texts, labelled).collect()} == {1: "und", 2: "en"}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
-from screenlab.llm.personal_data import BASE_KINDS, build_anchors, find_personal_data, find_spans, luhn, personal_data_report
+from screenlab.llm.personal_data import (ADDRESS, BASE_KINDS, build_anchors, find_personal_data, find_spans, luhn,
+                                         personal_data_report)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,3 +61,14 @@ def test_added_kinds_and_redaction(spark):
     assert rows[2].redacted is None and rows[2].spans == [] and rows[3].redacted == ""
     assert rows[4].redacted.endswith("x <ip>")
     assert find_personal_data(frame.limit(0)).count() == 0
+
+
+def test_addresses_in_long_numbers():
+    draw = random.Random(3)
+    plain = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+    for _ in range(3000):
+        text = "".join(draw.choices("0123..", k=draw.randint(0, 40)))
+        assert [m.span() for m in ADDRESS.finditer(text)] == [m.span() for m in plain.finditer(text)]
+    start = time.time()
+    assert find_spans(build_anchors(), "1" * 1_000_000 + " 10.0.0.1")[-1][:2] == (1_000_001, 1)
+    assert time.time() - start < 20
