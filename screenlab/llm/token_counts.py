@@ -2,7 +2,7 @@
 
 Texts are cut before every space that opens a pre-token.  Chunks not seen
 before are split into pre-tokens, which are merged together in flat arrays;
-the counts of chunks are remembered up to a fixed number of entries.
+the counts of short chunks are remembered up to a fixed number of entries.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from screenlab.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 64
 
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -44,8 +45,13 @@ class TokenCounter:
             rows.append([chunk for segment in segments for chunk in chunks(segment)])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(set().union(*rows) - self.known.keys())
-        return [more + sum(map(self.known.__getitem__, row)) for more, row in zip(extra, rows)]
+        unseen = set().union(*rows) - self.known.keys()
+        self._learn(unseen)
+        counts = [more + sum(map(self.known.__getitem__, row)) for more, row in zip(extra, rows)]
+        for chunk in unseen:
+            if len(chunk) > LONGEST_REMEMBERED:
+                del self.known[chunk]
+        return counts
 
     def _learn(self, unseen: set[str]) -> None:
         """Count unseen chunks; letters after one space are a single pre-token."""

@@ -1,8 +1,8 @@
 """Token ids of whole texts under a lower-casing word vocabulary.
 
 White space separates words for good in such vocabularies, so the ids of a text
-are those of its words in a row.  Ids of words already seen are remembered up
-to a fixed number of entries; unseen words are merged together.
+are those of its words in a row.  Ids of short words already seen are remembered
+up to a fixed number of entries; unseen words are merged together.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import regex
 from screenlab.llm.pair_merges import PairMerges
 
 REMEMBERED = 300_000
+LONGEST_REMEMBERED = 64
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -34,8 +35,13 @@ class WordTokens:
         rows = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(list(set().union(*rows) - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        unseen = list(set().union(*rows) - self.known.keys())
+        self._learn(unseen)
+        ids = [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        for word in unseen:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         pieces: list[bytes] = []

@@ -44,6 +44,27 @@ def test_votes_recover_the_hidden_class():
     assert (kept == truth).mean() > 0.95
 
 
+def test_one_bad_vote_can_be_outvoted():
+    """The last rule errs on good texts, the first one never does."""
+    votes = np.array([[1, 1, 1, 1], [2, 1, 1, 1], [1, 1, 1, 2], [2, 2, 2, 1], [1, 1, 1, 1], [1, 1, 1, 2], [2, 1, 1, 1]])
+    weights = np.array([8000.0, 400, 300, 300, 800, 40, 40])
+    labels = np.array([np.nan, np.nan, np.nan, np.nan, 1, 1, 0])
+    kept = fit_votes(votes, weights, labels)[:4] >= 0.5
+    assert kept.tolist() == [True, False, True, False]
+
+
+def test_verdicts_agree_with_labels_not_seen(spark, sf_mid):
+    """Fitted with half of the labels, held against the other half."""
+    documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet").where("quality is not null")
+    seen = score_quality(documents, labels.where("crc32(cast(doc_id as string)) % 2 = 0"))
+    rows = seen.join(labels.where("crc32(cast(doc_id as string)) % 2 = 1"), "doc_id").collect()
+    good = [r.p_good >= 0.5 for r in rows if r.quality == 1]
+    bad = [r.p_good >= 0.5 for r in rows if r.quality == 0]
+    assert sum(good) / len(good) > 0.97
+    assert sum(bad) / len(bad) < 0.1
+
+
 def test_verdicts_agree_with_labels(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").where("quality is not null")
     rows = kept_documents(spark, sf_mid).where("not base_failed").join(labels, "doc_id").collect()
