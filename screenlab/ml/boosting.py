@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -244,6 +245,20 @@ class BoostedTreesModel:
         scored = data.mapInPandas(score, schema)
         return scored if with_margin else scored.drop("margin")
 
+    def prediction(self, spark: SparkSession, values: dict[str, F.Column]) -> F.Column:
+        """The 0/1 prediction as a column, for rows that keep all their others as they are."""
+        ship_package(spark)
+        state, ready = self.to_json(), []
+
+        @F.pandas_udf(T.IntegerType())
+        def predict(*columns: pd.Series) -> pd.Series:
+            if not ready:
+                ready.append(BoostedTreesModel.from_json(state))
+            x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in columns])
+            return pd.Series((ready[0].margins(x) > 0).astype("int32"))
+
+        return predict(*[values[f].cast("double") for f in self.features])
+
     def predict_versions(self, df: DataFrame, keep: list[str], versions: dict[str, dict[str, F.Column]]) -> DataFrame:
         """``keep`` columns plus one 0/1 prediction per version of the features, each
         named by its key, in one pass over the rows."""

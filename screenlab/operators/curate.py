@@ -12,17 +12,19 @@ commit marker; the curated view is the reduction over committed batches.
 Merging is therefore idempotent (re-merging rows changes nothing), independent
 of order and batching (the reduction is a max), and restartable: a merge that
 stops before its marker is written is simply not visible, and re-running it
-overwrites its folder.
+overwrites its folder.  Compaction folds the live batches into one and then
+writes a manifest of the markers it replaces; readers skip these from then on.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists, write_text
+from ..session import path_exists, read_text, write_text
 
 KEY = "screening_id"
 VERSION = "ingested_at"
@@ -58,16 +60,22 @@ class CuratedStore:
     def _marker(self, name: str) -> str:
         return f"{self.path}/_commits/{name}"
 
-    def committed(self) -> list[str]:
-        """Names of committed batches, in name order."""
+    def _written(self, folder: str) -> dict[str, int]:
+        """The small files of a folder, with the times they were written."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return sorted(n for n in names if ".tmp-" not in n)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return {}
+        found = {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(path)}
+        return {name: time for name, time in found.items() if ".tmp-" not in name}
+
+    def committed(self) -> list[str]:
+        """Names of live batches, in name order: those committed since they were last compacted."""
+        manifests = self._written("_manifests")
+        replaced = json.loads(read_text(self.spark, f"{self.path}/_manifests/{max(manifests)}")) if manifests else {}
+        return sorted(name for name, time in self._written("_commits").items() if replaced.get(name) != time)
 
     def merge(self, rows: DataFrame, batch_name: str) -> None:
         """Upsert ``rows`` under ``batch_name``.
@@ -95,10 +103,14 @@ class CuratedStore:
         return latest_versions(df, self.key, self.version)
 
     def compact(self, batch_name: str) -> None:
-        """Fold every committed batch into one new batch.
+        """Fold every live batch into one new batch, which readers then open alone.
 
-        Older batch folders stay in place (they may still be read by running
-        jobs); the view is unchanged because the reduction is idempotent.
+        Older batch folders stay in place, as running jobs may still read them.  A
+        batch merged again later, as after a replay, is live again.  One compaction
+        runs at a time; merges may go on meanwhile.
         """
-        current = self.current()
-        self.merge(current, batch_name)
+        markers = self._written("_commits")
+        if batch_name in markers:
+            raise ValueError(f"batch {batch_name!r} exists already")
+        self.merge(self.current(), batch_name)
+        write_text(self.spark, f"{self.path}/_manifests/{len(self._written('_manifests')):012d}", json.dumps(markers))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean
 from ..operators.curate import CuratedStore
+from ..operators.history import keep_history, monthly_state
 from ..operators.impute import FillValues
 from ..operators.profile import screening_versions as _versions
 from ..session import work_path
@@ -31,6 +32,13 @@ def curate_screenings(spark: SparkSession, folder: str, store_path: str | None =
     return store.current(SCREENINGS_SCHEMA)
 
 
+def curated_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """What the curated table held at each month's end, and what was missing or corrected later."""
+    history = keep_history(read_table(spark, folder, "screenings").select(KEY, "ingested_at", "recorded_at", "outcome"))
+    outcome = F.col("outcome")
+    return monthly_state(history, {"n_labelled": outcome.isNotNull(), "n_positive": outcome == 1}, "recorded_at")
+
+
 def feature_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Current screenings reduced to the key, the features and the label."""
     rules = load_rules(spark, folder)

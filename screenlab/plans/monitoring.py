@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_month
 from ..ml.common import written
+from ..ml.metrics import status_label
 from ..ml.zoo import fit_family
 from ..operators.clean import zero_to_null
 from ..operators.drift import distribution_shift
@@ -16,7 +17,7 @@ from ..operators.split import latest_rows_flag, split_flag
 from ..sources.tables import read_table
 from .prepare import KEY, current_screenings, feature_rows, fill_rules, labelled_rows, load_rules
 from .requests import REQUEST_KEY, coerce, distinct_requests
-from .serving import load_served, rebalanced_training, served_spec
+from .serving import load_served, rebalanced_training, score_requests, served_spec
 
 TEST_FRACTION = 0.2
 
@@ -60,6 +61,38 @@ def monthly_quality(predicted: DataFrame, label: str) -> DataFrame:
                          _share("n_hits", F.col("n_predicted")).alias("precision"), _share("n_hits", F.col("n_positive")).alias("recall"))
 
 
+def next_outcomes(scores: DataFrame, visits: DataFrame, label: str) -> DataFrame:
+    """``scores`` with ``followed``, the label of the patient's next visit that has one.
+
+    Scores and visits of a patient are put in one order from the last to the first, in
+    which each score sees the earliest visit after it; of visits at one time the smaller
+    screening id counts.  A score without a patient has none.
+    """
+    seen = visits.where(F.col(label).isNotNull() & F.col("patient_id").isNotNull()).select(
+        "patient_id", F.unix_micros("recorded_at").alias("at"),
+        F.struct(F.unix_micros("recorded_at").alias("at"), KEY, F.col(label).alias("label")).alias("visit"))
+    known = scores.where("patient_id is not null").select("patient_id", F.unix_micros("received_at").alias("at"), F.struct("*").alias("score"))
+    later = Window.partitionBy("patient_id").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    found = known.unionByName(seen, allowMissingColumns=True).withColumn("followed", F.min("visit").over(later)["label"])
+    return found.where("score is not null").select("score.*", "followed").unionByName(
+        scores.where("patient_id is null"), allowMissingColumns=True)
+
+
+def score_follow_up(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Per month, how the scores that patients were given compare with their next known outcome."""
+    model, _ = load_served(spark, folder, model_dir)
+    rules = load_rules(spark, folder)
+    scored = score_requests(model, distinct_requests(read_table(spark, folder, "score_requests"))).where("status is not null")
+    patients = read_table(spark, folder, "request_patients")
+    scores = written(scored.select(REQUEST_KEY, "received_at", "status").join(patients, REQUEST_KEY, "left"), "patient-scores")
+    followed = next_outcomes(scores, current_screenings(spark, folder, ["patient_id", "recorded_at", rules.label]), rules.label)
+    positive, guessed = F.col("followed") == 1, F.col("followed").isNotNull() & (F.col("status") == status_label(F.lit(1)))
+    counts = followed.groupBy(utc_month("received_at").alias("month_start")).agg(
+        F.count("*").alias("n_scores"), F.count("followed").alias("n_followed"), F.count_if(positive).alias("n_positive"),
+        F.count_if(guessed).alias("n_predicted"), F.count_if(positive & guessed).alias("n_hits"))
+    return counts.select("*", _share("n_hits", F.col("n_predicted")).alias("precision"), _share("n_hits", F.col("n_positive")).alias("recall"))
+
+
 def threshold_counts(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """Hits and misses at each whole percentage, from one aggregate over the rows.
 

@@ -151,11 +151,9 @@ SCORED_COLUMNS = [REQUEST_KEY, "received_at", "channel", "site_code", "glucose",
 def score_requests(model: BoostedTreesModel, requests: DataFrame) -> DataFrame:
     """Coerce and score requests: a status for clean ones, an error for the rest."""
     coerced = coerce(requests, [REQUEST_KEY, "received_at", "channel", "site_code"])
-    good = coerced.where(F.col("error").isNull())
-    bad = coerced.where(F.col("error").isNotNull())
-    scored = model.transform(good, [*SCORED_COLUMNS, "error"]).select(
-        *SCORED_COLUMNS, status_label(F.col("prediction")).alias("status"), "error")
-    return scored.unionByName(bad.select(*SCORED_COLUMNS, F.lit(None).cast("string").alias("status"), "error"))
+    prediction = model.prediction(requests.sparkSession, {f: F.col(f) for f in model.features})
+    return coerced.withColumn("prediction", prediction).select(
+        *SCORED_COLUMNS, F.when(F.col("error").isNull(), status_label(F.col("prediction"))).alias("status"), "error")
 
 
 def response_document(status: F.Column, error: F.Column) -> F.Column:

@@ -31,6 +31,20 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run_with_state(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    """Run a query whose state grows with the stream: it is kept on disk, not on the heap."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run(stream_writer, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _base(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or work_path(spark, "streams", name, unique=True)).rstrip("/")
 
@@ -122,8 +136,8 @@ def score_requests_stream(spark: SparkSession, folder: str, work_dir: str | None
     """Score requests as they arrive, answering each request_id once.
 
     The served model is loaded once, when the stream starts.  Re-deliveries
-    are dropped by streaming deduplication on ``request_id`` (its state keeps
-    every id seen, so no time limit drops a late row), and responses go to a
+    are dropped by streaming deduplication on ``request_id`` (its state, on disk,
+    keeps every id seen, so no time limit drops a late row), and responses go to a
     file sink whose commit log makes them exactly-once.
     """
     base = _base(spark, "score_requests", work_dir)
@@ -131,7 +145,7 @@ def score_requests_stream(spark: SparkSession, folder: str, work_dir: str | None
     ship_package(spark)
     stream = read_stream(spark, folder, "score_requests", max_files_per_trigger)
     scored = score_requests(model, stream.dropDuplicates([REQUEST_KEY]))
-    _run(scored.writeStream.format("parquet").option("path", f"{base}/responses"), f"{base}/checkpoint")
+    _run_with_state(spark, scored.writeStream.format("parquet").option("path", f"{base}/responses"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/responses").select(*SCORED_COLUMNS, "status", "error")
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from screenlab.operators.curate import CuratedStore, latest_versions
+from screenlab.operators.history import as_of, keep_history
 from screenlab.plans import uploads as upload_jobs
 from screenlab.streaming import jobs
 
@@ -73,3 +75,25 @@ def test_upload_stream_equals_batch(spark, sf_small):
     accepted = jobs.ingest_uploads_stream(spark, tables, work_dir=work)
     assert _same(accepted, upload_jobs.ingest_uploads(spark, sf_small))
     assert _same(jobs.upload_quarantine(spark, work), upload_jobs.upload_rejects(spark, sf_small))
+
+
+def test_compaction_leaves_one_batch_to_read(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/screenings.parquet")
+    expected = latest_versions(raw)
+    store = CuratedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for i, part in enumerate(raw.randomSplit([0.4, 0.3, 0.3], seed=5)):
+        store.merge(part, f"b{i}")
+    store.compact("all")
+    assert store.committed() == ["all"] and _same(store.current(), expected)
+    store.merge(raw.where("screening_id % 2 = 0"), "b0")        # a replayed batch is live again
+    assert store.committed() == ["all", "b0"] and _same(store.current(), expected)
+    store.compact("all-again")
+    assert store.committed() == ["all-again"] and _same(store.current(), expected)
+    assert all("/all-again/" in path for path in store.current().inputFiles())
+
+
+def test_history_reads_any_month(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/screenings.parquet")
+    history = keep_history(raw)
+    for month, after in ((date(2023, 6, 1), "2023-07-01"), (date(2024, 12, 1), "2025-01-01"), (date(2030, 1, 1), "2030-02-01")):
+        assert _same(as_of(history, month).select(raw.columns), latest_versions(raw.where(F.col("ingested_at") < after)))

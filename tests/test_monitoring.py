@@ -147,3 +147,17 @@ def test_backtest(spark, sf_small):
     assert {str(r.month_start): (r.n_rows, r.n_positive) for r in got.itertuples()} == {m: tuple(v) for m, v in zip(months.index, months.values)}
     assert (got.n_hits <= got[["n_positive", "n_predicted"]].min(axis=1)).all() and got.accuracy.between(0, 1).all()
     assert (got.accuracy * got.n_rows).sum() / len(newest) > 0.5
+
+
+def test_next_outcomes_equal_a_plain_search(spark):
+    draw = random.Random(4)
+    at = lambda: datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=draw.randrange(60))
+    visits = [(i, draw.choice([1, 2, 3, None]), at(), draw.choice([0, 1, None])) for i in range(120)]
+    scores = [(i, draw.choice([1, 2, 3, 4, None]), at()) for i in range(200)]
+    got = monitoring.next_outcomes(spark.createDataFrame(scores, "request_id long, patient_id long, received_at timestamp"),
+                                   spark.createDataFrame(visits, "screening_id long, patient_id long, recorded_at timestamp, y int"), "y")
+    want = {}
+    for request, patient, received in scores:
+        after = [(when, i, y) for i, p, when, y in visits if p == patient is not None and y is not None and when > received]
+        want[request] = min(after)[2] if after else None
+    assert {r.request_id: r.followed for r in got.collect()} == want

@@ -9,6 +9,7 @@ from tests.compare import assert_same, run_sql
 
 CASES = {
     "curate_screenings": (curation.curate_screenings, ["screening_id"]),
+    "curated_snapshots": (curation.curated_snapshots, ["month_start"]),
     "feature_projection": (curation.feature_projection, ["screening_id"]),
     "zero_to_null": (curation.zero_to_null, ["screening_id"]),
     "null_mask": (curation.null_mask, ["screening_id"]),
