@@ -24,8 +24,8 @@ from .common import written
 # A node with more distinct rows than this is cut before it is given to a task.
 # The cut is chosen on about as many of its rows; all of them are then dealt by it.
 TASK_ROWS = 500_000
-# Up to this many equal rows are drawn one by one, more by the normal approximation.
-SINGLE_DRAWS = 16
+# One task draws from about this many distinct rows for all trees.
+BUCKET_ROWS = 20_000
 
 PART = "tree int, node long, feature binary, threshold binary, child binary, share binary"
 CUT = "tree int, node long, feature int, threshold double"
@@ -118,17 +118,32 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return np.column_stack([rows[f"x{i}"].to_numpy() for i in range(width)])
 
 
-def _drawn(copies: str, identity: list[str], seed: int) -> F.Column:
-    """How often ``copies`` equal rows are in a tree's sample (Poisson with that mean)."""
-    def uniform(salt: F.Column) -> F.Column:
-        return (F.pmod(F.xxhash64(F.lit(seed), "tree", *identity, salt), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def draw_samples(distinct: DataFrame, identity: list[str], trees: int, seed: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Each tree's sample: as many rows as there are, drawn with replacement.
 
-    steps = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).tolist()
-    one_by_one = F.aggregate(F.sequence(F.lit(1), F.least(F.col(copies), F.lit(SINGLE_DRAWS)).cast("int")), F.lit(0),
-                             lambda total, i: total + F.size(F.filter(F.array(*map(F.lit, steps)), lambda s: s < uniform(i))))
-    normal = F.sqrt(-2 * F.log(uniform(F.lit(-1)))) * F.cos(2 * math.pi * uniform(F.lit(-2)))
-    return F.when(F.col(copies) <= SINGLE_DRAWS, one_by_one).otherwise(
-        F.greatest(F.lit(0), F.round(F.col(copies) + F.sqrt(copies) * normal))).cast("double")
+    ``distinct`` has every different row once, with its number of ``copies``; the
+    sample has ``w``, how often it was drawn.  The draws are first split over buckets
+    of rows, of which only the sizes are gathered, and then over each bucket's rows.
+    """
+    rows = written(distinct, "forest-distinct")
+    buckets = 1 + rows.count() // bucket_rows
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(buckets)).cast("int"))
+    sizes = np.zeros(buckets, dtype=np.int64)
+    for row in dealt.groupBy("bucket").agg(F.sum("copies").alias("size")).collect():
+        sizes[row["bucket"]] = row["size"]
+    total = int(sizes.sum())
+    draws = distinct.sparkSession.sparkContext.broadcast(
+        np.random.default_rng(seed).multinomial(total, sizes / max(total, 1), size=trees) if total else np.zeros((trees, buckets), np.int64))
+
+    def draw(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(name, "ascending") for name in identity])
+        bucket, copies = part["bucket"][0].as_py(), part["copies"].to_numpy()
+        found = np.random.default_rng([seed, bucket]).multinomial(draws.value[:, bucket], copies / copies.sum())
+        tree, row = np.nonzero(found)
+        return pa.table({"tree": pa.array(tree, pa.int32()), "node": np.ones(len(tree), dtype=np.int64),
+                         **{name: part[name].take(pa.array(row)) for name in identity}, "w": found[tree, row].astype(float)})
+
+    return dealt.groupBy("bucket").applyInArrow(draw, f"tree int, node long, {', '.join(f'{name} double' for name in identity)}, w double")
 
 
 class Forest:
@@ -147,9 +162,7 @@ class Forest:
         identity = [*(f"x{i}" for i in range(width)), "y"]
         distinct = (_values(df.where(F.col(label).isNotNull()), features, F.col(label).cast("double").alias("y"))
                     .groupBy(*identity).agg(F.count("*").alias("copies")))
-        rows = written(distinct.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                       .select("tree", F.lit(1).cast("long").alias("node"), *identity, _drawn("copies", identity, seed).alias("w"))
-                       .where("w > 0"), "forest-rows")
+        rows = written(draw_samples(distinct, identity, trees, seed), "forest-rows")
 
         def ordered(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.random.Generator]:
             part = part.sort_by([(name, "ascending") for name in identity])

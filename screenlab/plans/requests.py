@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions import requests as rq
 from ..functions.dates import utc_date
+from ..ml.common import written
+from ..operators.quantiles import exact_quantiles, quantile_col
 from ..session import ship_package
 from ..sources.tables import read_table
 from .prepare import current_screenings
@@ -90,7 +92,11 @@ def score_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     unknown = linked.where("patient_id is null").select(
         "channel", F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("visit"))
     delay = (F.unix_micros("at") - F.unix_micros("visit")) / F.lit(1e6)
-    return (seen.unionByName(unknown).withColumn("delay", delay).groupBy("channel", utc_date("at").alias("day"))
-            .agg(F.count("*").alias("n_scores"), F.count("delay").alias("n_matched"), F.avg("delay").alias("mean_delay"),
-                 F.percentile("delay", F.lit(0.5)).alias("median_delay"), F.percentile("delay", F.lit(0.95)).alias("p95_delay"),
-                 F.max("delay").alias("max_delay")))
+    delays = written(seen.unionByName(unknown).select("channel", utc_date("at").alias("day"), delay.alias("delay")), "score-delays")
+    group = ["channel", "day"]
+    middle = exact_quantiles(delays, group, "delay", [0.5, 0.95]).select(
+        F.struct(*group).alias("of"), F.col(quantile_col(0.5)).alias("median_delay"), F.col(quantile_col(0.95)).alias("p95_delay"))
+    totals = delays.groupBy(*group).agg(F.count("*").alias("n_scores"), F.count("delay").alias("n_matched"),
+                                        F.avg("delay").alias("mean_delay"), F.max("delay").alias("max_delay"))
+    return totals.join(middle, F.struct(*group).eqNullSafe(F.col("of")), "left").select(
+        *group, "n_scores", "n_matched", "mean_delay", "median_delay", "p95_delay", "max_delay")

@@ -125,8 +125,13 @@ def ingest_uploads_stream(spark: SparkSession, folder: str, work_dir: str | None
 
 
 def upload_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The quarantined lines written by :func:`ingest_uploads_stream`."""
-    return read_batches(spark, work_dir, "quarantine", committed_ids(spark, work_dir), _REJECT_SCHEMA)
+    """The lines quarantined by :func:`ingest_uploads_stream`, with those that still wait
+    for their file's header."""
+    ids = committed_ids(spark, work_dir)
+    headers = read_batches(spark, work_dir, "headers", ids, _HEADER_SCHEMA)
+    waiting = read_batches(spark, work_dir, "pending", ids, _LINE_SCHEMA).join(headers, "upload_id", "left_anti")
+    return read_batches(spark, work_dir, "quarantine", ids, _REJECT_SCHEMA).unionByName(
+        waiting.select("upload_id", "line_no", F.lit("header").alias("reason"), up.strip_cr(F.col("line")).alias("line")))
 
 
 # -- request scoring ----------------------------------------------------------

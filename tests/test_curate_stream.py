@@ -97,3 +97,16 @@ def test_history_reads_any_month(spark, sf_small):
     history = keep_history(raw)
     for month, after in ((date(2023, 6, 1), "2023-07-01"), (date(2024, 12, 1), "2025-01-01"), (date(2030, 1, 1), "2030-02-01")):
         assert _same(as_of(history, month).select(raw.columns), latest_versions(raw.where(F.col("ingested_at") < after)))
+
+
+def test_lines_whose_header_never_comes_are_quarantined(spark, sf_small):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{sf_small}/column_rules.parquet").write.parquet(os.path.join(tables, "column_rules.parquet"))
+    src = spark.read.parquet(f"{sf_small}/upload_lines.parquet")
+    without = src.agg(F.min("upload_id")).first()[0]
+    src.where((F.col("upload_id") != without) | (F.col("line_no") > 1)).coalesce(1).write.parquet(os.path.join(tables, "upload_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    jobs.ingest_uploads_stream(spark, tables, work_dir=work)
+    rejects = jobs.upload_quarantine(spark, work)
+    assert rejects.where(F.col("upload_id") == without).count() > 0
+    assert _same(rejects, upload_jobs.upload_rejects(spark, tables))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from screenlab.functions.dates import utc_date
 from screenlab.functions.requests import normalize_float_text
 from screenlab.operators.association import phik_from_chi2
 from screenlab.operators.profile import describe
+from screenlab.operators.quantiles import exact_quantiles, quantile_col
 
 
 def test_equal_values_have_no_deviation(spark):
@@ -37,3 +40,18 @@ def test_dates_do_not_depend_on_the_session(spark):
         assert str(frame.select(utc_date("at")).first()[0]) == "2023-12-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("accuracy", [20, 1000])
+def test_bracketed_quantiles_are_exact(spark, accuracy):
+    """Groups of 1 to 9,000 values: distinct ones, long ties, and a null group."""
+    rng = np.random.default_rng(8)
+    groups = {"one": rng.random(1), "two": rng.random(2), "ties": rng.integers(0, 3, 4000).astype(float), "tail": rng.lognormal(0, 3, 9000),
+              None: rng.random(500), "alike": np.full(3000, 25.9)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("two", None)]
+    probs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    got = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", probs, accuracy).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert got[g].n == len(values)
+        assert np.allclose([got[g][quantile_col(p)] for p in probs], np.quantile(values, probs), rtol=1e-12)

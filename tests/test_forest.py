@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from screenlab.ml.forest import Forest, best_cuts, grow, impurity_of, leaf_shares
+from screenlab.ml.forest import Forest, best_cuts, draw_samples, grow, impurity_of, leaf_shares
 
 
 @pytest.mark.parametrize("impurity", ["gini", "entropy"])
@@ -54,3 +54,14 @@ def test_forest_learns_and_repeats_itself(spark, task_rows):
     assert bool(model.cuts) == (task_rows == 40)
     assert results[0] == results[1] and len(results[0]) == len(rows)
     assert sum(results[0][i] == y for i, _, _, y in rows) > 0.9 * len(rows)
+
+
+@pytest.mark.parametrize("bucket_rows", [20_000, 7])
+def test_samples_are_as_large_as_the_training_set(spark, bucket_rows):
+    copies = {float(i): 1 + i % 3 for i in range(60)} | {99.0: 5000}
+    distinct = spark.createDataFrame([(x, 1.0, n) for x, n in copies.items()], "x0 double, y double, copies long")
+    drawn = draw_samples(distinct, ["x0", "y"], 40, 3, bucket_rows).toPandas()
+    assert drawn.groupby("tree").w.sum().tolist() == [sum(copies.values())] * 40
+    mean = drawn.groupby("x0").w.sum() / 40
+    assert abs(mean[99.0] - 5000) < 30 and abs(mean.drop(99.0).sum() - 119) < 12
+    assert draw_samples(distinct.limit(0), ["x0", "y"], 40, 3).count() == 0
