@@ -5,16 +5,17 @@ Texts that agree on all minima of a band are candidates; their signatures, then
 their full sets decide.  Links join documents into components.
 
 Large groups of copies are never compared pair by pair.  Equal sets are merged
-first.  Then every bucket's members are only compared with two of them: a random
-one, and the one that shares most buckets with others, as that is the least
-edited copy and most like the rest.  This joins nearly all that belongs
-together.  What is left are buckets that hold several components: there, and
+first, by a digest of the full set.  Then every bucket's members are only compared
+with two of them: a random one, and the one that shares most buckets with others,
+as that is the least edited copy and most like the rest.  This joins nearly all
+that belongs together.  What is left are buckets that hold several components: there, and
 only between components, all members' sets are compared.  Such buckets are cut
 into tiles of bounded size, and every two tiles are a task of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -92,14 +93,12 @@ def least_agreement(least_percent: int) -> float:
 def _summarise(batch: pa.RecordBatch, n_bands: int, size: int) -> pa.RecordBatch:
     keys, bounds = shingle_sets(batch.column("text"))
     minima = signatures(keys, bounds)
-    total = np.zeros(len(keys) + 1, dtype=np.uint64)
-    np.cumsum(mix(keys), out=total[1:])
     weights = np.uint64(0x9E3779B97F4A7C15) ** np.arange(size, dtype=np.uint64)
     bands = mix((minima[:, :n_bands * size].reshape(-1, n_bands, size) * weights).sum(axis=2, dtype=np.uint64)
                 + np.arange(n_bands, dtype=np.uint64))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
-         pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64), pa.int64()),
+         pa.array([hashlib.blake2b(keys[start:stop], digest_size=16).digest() for start, stop in zip(bounds, bounds[1:])], pa.binary()),
          pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
          pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary())],
         ["doc_id", "n_shingles", "set_key", "bands", "signature"])
@@ -211,7 +210,7 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     ship_package(rows.sparkSession)
     shape = band_shape(least_percent)
-    table = stored(map_slices(rows, lambda batch: _summarise(batch, *shape), "doc_id long, n_shingles long, set_key long, bands array<long>, signature binary"),
+    table = stored(map_slices(rows, lambda batch: _summarise(batch, *shape), "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"),
                    "minima")
     known = table.where("n_shingles > 0 and doc_id is not null")
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))

@@ -29,12 +29,12 @@ REPEATED = "block long, keys binary"
 
 
 def into_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id, text, block`` and the number of blocks."""
+    """``doc_id, text, block`` and the number of blocks.  Rows without an id are dealt by their text."""
     ship_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), blocks
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks))), blocks
 
 
 def least_runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -105,8 +105,9 @@ def with_replies(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table
     return blocks.groupBy("block").cogroup(named.groupBy("to_block")).applyInArrow(work, schema)
 
 
-def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
-    """Which of ``length`` units lie in a window that begins at one of ``starts``."""
+def covered(starts: np.ndarray, width: int | np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` units lie in a window that begins at one of ``starts``.  No
+    two windows begin or end at the same unit."""
     steps = np.zeros(length + 1, dtype=np.int64)
     steps[starts] += 1
     steps[np.minimum(starts + width, length)] -= 1

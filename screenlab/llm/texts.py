@@ -93,6 +93,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def joined_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words with one space between those of a text, and where each word starts and ends there."""
+    kept = _IS_WORD[data]
+    gaps = np.flatnonzero(~kept[1:] & kept[:-1]) + 1
+    kept[gaps] = True
+    place = np.cumsum(kept)
+    joined = data[kept]
+    joined[place[gaps] - 1] = 32
+    return joined, place[words.starts] - 1, place[words.ends - 1]
+
+
 def window_hashes(units: np.ndarray, size: int, base: int = _WORD_BASE) -> np.ndarray:
     """A hash of every run of ``size`` consecutive units (none if there are fewer)."""
     count = max(0, len(units) - size + 1)
