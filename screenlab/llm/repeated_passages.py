@@ -58,12 +58,14 @@ def ways_through(edges: np.ndarray, inside: np.ndarray) -> np.ndarray:
 def pack_edges(block: int, edges: np.ndarray, ways: np.ndarray, parts: int) -> pa.Table:
     """One row per part with a block's distinct edges, the way through each (0 if there
     are several) and whether it occurs more than once."""
-    order = np.lexsort((ways, edges))
+    order = np.argsort(edges)
     edges, ways = edges[order], ways[order]
     first = np.flatnonzero(np.r_[True, edges[1:] != edges[:-1]][:len(edges)])
-    last = np.r_[first[1:], len(edges)][:len(first)] - 1
-    ways = np.where(ways[first] == ways[last], ways[first], np.uint64(0))
-    edges, often = edges[first], last > first
+    if len(first):
+        least, most = (pick.reduceat(ways, first) for pick in (np.minimum, np.maximum))
+        ways = np.where(least == most, least, np.uint64(0))
+    often = np.diff(np.r_[first, len(edges)]) > 1
+    edges = edges[first]
     part = (edges % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     names, starts = np.unique(part[order], return_index=True)
@@ -79,7 +81,7 @@ def meet(rows: pa.Table) -> pa.Table:
     own = [np.frombuffer(raw, np.uint64) for raw in rows["edges"].to_pylist()]
     edges = np.concatenate(own)
     ways, often = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("ways", np.uint64), ("often", bool)))
-    order = np.argsort(edges, kind="stable")
+    order = np.argsort(edges)
     starts = np.flatnonzero(np.r_[True, edges[order][1:] != edges[order][:-1]])
     counts = np.diff(np.r_[starts, len(edges)])
     least, most = (pick.reduceat(ways[order], starts) for pick in (np.minimum, np.maximum))
