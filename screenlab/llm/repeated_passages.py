@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlab.llm.shared_keys import (KEYS, anchors, contains, covered, gather, into_blocks, least_runs, narrow, pack_keys,
                                        repeated_keys, with_replies)
-from screenlab.llm.texts import Words, find_words, joined_words, mix, stored, text_bytes, window_hashes
+from screenlab.llm.texts import Words, find_words, joined_words, mix, text_bytes, window_hashes
 from screenlab.sources.tables import read_table
 
 PASSAGE_WORDS = 35
@@ -165,7 +165,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return pack_keys(rows["block"][0].as_py(), digests, parts)
 
     near = repeated_keys(blocks.groupBy("block").applyInArrow(send_runs, KEYS), "u4")
-    graph = stored(with_replies(blocks, near, send_edges, EDGES).groupBy("part").applyInArrow(meet, GRAPH), "passage-graph")
+    graph = with_replies(blocks, near, send_edges, EDGES).groupBy("part").applyInArrow(meet, GRAPH)
     confirmed = repeated_keys(with_replies(blocks, graph, send_paths, KEYS), "u8")
     return with_replies(blocks, graph.unionByName(confirmed, allowMissingColumns=True), cut_paths, RESULT)
 
