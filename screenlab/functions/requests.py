@@ -11,7 +11,9 @@ batches; everything after it is built from Spark column expressions.
 from __future__ import annotations
 
 import json
+import math
 import re
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -169,46 +171,29 @@ _JS_FLOAT_PREFIX = rf"^{_JS_SPACE}([+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)
 _JS_INT_PREFIX = rf"^{_JS_SPACE}([+-]?[0-9]+)"
 
 
+_ONE_DECIMAL, _ALL_DIGITS = Decimal("0.1"), Context(prec=400)
+
+
 @pandas_udf(T.StringType())
-def _whole_number(values: pd.Series) -> pd.Series:
-    """All digits of whole numbers of any size, and one decimal."""
-    return pd.Series([None if pd.isna(v) or v == float("inf") else f"{int(v)}.0" for v in values], dtype=object)
-
-
-def _one_decimal(x: F.Column) -> F.Column:
-    """Round the exact binary value of ``x`` to one decimal, halves away from
-    zero, and write it with exactly one decimal.
-
-    ``10 * a`` is formed as ``8a + 2a`` with its rounding error ``e`` (both
-    products are exact), so ties and near-ties are decided on the exact value.
-    """
-    a = F.abs(x)
-    exact_integers = a >= F.lit(9007199254740992.0)
-    a_small = F.when(exact_integers, F.lit(0.0)).otherwise(a)
-    t = F.lit(8.0) * a_small + F.lit(2.0) * a_small
-    e = F.lit(2.0) * a_small - (t - F.lit(8.0) * a_small)
-    fl = F.floor(t)
-    frac = t - fl
-    up = (frac > 0.5) | ((frac == 0.5) & (e >= 0))
-    r = (fl + F.when(up, 1).otherwise(0)).cast("decimal(38,0)")
-    raw = r.cast("string")
-    digits = F.when(F.length(raw) < 2, F.lpad(raw, 2, "0")).otherwise(raw)
-    n = F.length(digits)
-    formatted = F.concat(digits.substr(F.lit(1), n - 1), F.lit("."), digits.substr(n, F.lit(1)))
-    large = _whole_number(F.when(exact_integers, a))
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, F.when(exact_integers, large).otherwise(formatted))
+def _one_decimal(values: pd.Series) -> pd.Series:
+    """Each number's exact binary value rounded to one decimal, halves away from
+    zero, with all its digits and exactly one decimal."""
+    def written(v: float) -> str | None:
+        if math.isnan(v):
+            return None
+        sign = "-" if v < 0 else ""
+        if math.isinf(v):
+            return f"{sign}Infinity"
+        return f"{sign}{Decimal(abs(v)).quantize(_ONE_DECIMAL, ROUND_HALF_UP, _ALL_DIGITS):f}"
+
+    return pd.Series([written(v) for v in values.astype(float).tolist()], dtype=object)
 
 
 def normalize_float_text(text: F.Column) -> F.Column:
     """Browser-style lenient parse of a decimal prefix, written with one decimal."""
     t = F.coalesce(text, F.lit(""))
     prefix = F.regexp_extract(t, _JS_FLOAT_PREFIX, 1)
-    value = prefix.try_cast("double")
-    infinite = F.abs(value) == F.lit(float("inf"))
-    return (F.when(prefix == "", F.lit("NaN"))
-            .when(infinite, F.when(value < 0, F.lit("-Infinity")).otherwise(F.lit("Infinity")))
-            .otherwise(_one_decimal(value)))
+    return F.when(prefix == "", F.lit("NaN")).otherwise(_one_decimal(prefix.try_cast("double")))
 
 
 def normalize_int_text(text: F.Column) -> F.Column:
