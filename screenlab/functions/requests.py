@@ -3,9 +3,10 @@
 A body is a JSON object carrying ``glucose``, ``insulin``, ``bmi`` and
 ``age``.  :func:`parse_body` reads each field's JSON kind and its text (a
 string's content, a number's literal exactly as written, compact JSON for an
-array or object).  Spark's own JSON functions re-serialise numbers (``1.50``
-becomes ``1.5``), so this one step is a vectorised pandas UDF over Arrow
-batches; everything after it is built from Spark column expressions.
+array or object), and the number that it stands for.  Spark's own JSON functions
+re-serialise numbers (``1.50`` becomes ``1.5``), so this one step is a vectorised
+pandas UDF over Arrow batches.  What follows are short column expressions: Spark
+repeats an expression wherever its column is mentioned.
 """
 
 from __future__ import annotations
@@ -22,8 +23,18 @@ from pyspark.sql.functions import pandas_udf
 
 FIELDS = ["glucose", "insulin", "bmi", "age"]
 
-_FIELD_TYPE = T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())])
-BODY_TYPE = T.StructType([T.StructField("ok", T.BooleanType())] + [T.StructField(f, _FIELD_TYPE) for f in FIELDS])
+_FIELD_TYPE = T.StructType([T.StructField(name, T.StringType()) for name in ("kind", "text", "number")])
+BODY_TYPE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType())]
+                         + [T.StructField(f, _FIELD_TYPE) for f in FIELDS])
+
+# Numeric text: optional sign, digits with single underscores between them,
+# optional fraction, optional exponent.
+_DIGITS = r"[0-9](?:_?[0-9])*"
+DECIMAL_PATTERN = re.compile(rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?")
+SPECIAL_PATTERN = re.compile(r"[+-]?(?:nan|inf|infinity)", re.IGNORECASE | re.ASCII)
+INTEGER_PATTERN = re.compile(rf"[+-]?{_DIGITS}")
+JSON_INTEGER_PATTERN = re.compile(r"-?[0-9]+")
+INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 _SURROGATE = re.compile("[\ud800-\udfff]")
@@ -87,9 +98,36 @@ def _field(obj: dict, name: str):
     return {"kind": "array" if isinstance(v, list) else "object", "text": _valid(_compact(v))}
 
 
+def _decimal_text(kind: str, text: str | None) -> str | None:
+    """A JSON number, or a string holding a decimal, nan or inf(inity), as text that
+    casts to DOUBLE; None when the value is not acceptable."""
+    if kind == "number":
+        return text
+    bare = text.strip() if kind == "string" else ""
+    if DECIMAL_PATTERN.fullmatch(bare):
+        return bare.replace("_", "")
+    if SPECIAL_PATTERN.fullmatch(bare):
+        return "NaN" if bare.lower().endswith("nan") else "-Infinity" if bare.startswith("-") else "Infinity"
+    return None
+
+
+def _whole_text(kind: str, text: str | None) -> str | None:
+    """A JSON integer, a JSON number truncated toward zero, or a string of digits,
+    as text that casts to INT; None when not acceptable or outside INT."""
+    bare = text.strip() if kind == "string" else text
+    if kind == "number" and not JSON_INTEGER_PATTERN.fullmatch(text):
+        value = float(text)
+    elif kind == "number" or (kind == "string" and INTEGER_PATTERN.fullmatch(bare)):
+        value = Decimal(bare)
+    else:
+        return None
+    return str(int(value)) if INT_MIN - 1 < value < INT_MAX + 1 else None
+
+
 def parse_body_text(body: str | None) -> dict:
-    """Parse one body; ``ok`` is false unless it is a JSON object."""
-    empty = {"ok": False, **{f: {"kind": "missing", "text": None} for f in FIELDS}}
+    """Parse one body; ``ok`` is false unless it is a JSON object.  ``error`` names the
+    first field without an acceptable number."""
+    empty = {"ok": False, "error": "body", **{f: {"kind": "missing", "text": None, "number": None} for f in FIELDS}}
     if body is None:
         return empty
     try:
@@ -98,71 +136,26 @@ def parse_body_text(body: str | None) -> dict:
         return empty
     if not isinstance(obj, dict):
         return empty
-    return {"ok": True, **{f: _field(obj, f) for f in FIELDS}}
+    fields = {f: _field(obj, f) for f in FIELDS}
+    for f, field in fields.items():
+        field["number"] = (_whole_text if f == "age" else _decimal_text)(field["kind"], field["text"])
+    return {"ok": True, "error": next((f for f in FIELDS if fields[f]["number"] is None), None), **fields}
 
 
 @pandas_udf(BODY_TYPE)
 def parse_body(bodies: pd.Series) -> pd.DataFrame:
     parsed = [parse_body_text(b) for b in bodies]
-    out = {"ok": [p["ok"] for p in parsed]}
+    out = {"ok": [p["ok"] for p in parsed], "error": pd.Series([p["error"] for p in parsed], dtype=object)}
     for f in FIELDS:
         out[f] = [p[f] for p in parsed]
     return pd.DataFrame(out)
 
 
-# Python-compatible numeric text: optional sign, digits with single
-# underscores between them, optional fraction, optional exponent.
-_DIGITS = r"[0-9](?:_?[0-9])*"
-DECIMAL_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
-SPECIAL_PATTERN = r"^[+-]?(?:nan|inf|infinity)$"
-INTEGER_PATTERN = rf"^[+-]?{_DIGITS}$"
-JSON_INTEGER_PATTERN = r"^-?[0-9]+$"
-INT_MIN, INT_MAX = -2147483648, 2147483647
-
-
-def _strip(text: F.Column) -> F.Column:
-    return F.regexp_replace(text, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
-
-
-def coerce_float(kind: F.Column, text: F.Column) -> F.Column:
-    """A JSON number, or a string holding a decimal, nan or inf(inity), as DOUBLE;
-    NULL when the value is not acceptable."""
-    s = _strip(text)
-    low = F.lower(s)
-    special = (F.when(low.rlike(r"nan$"), F.lit(float("nan")))
-               .when(low.startswith("-"), F.lit(float("-inf")))
-               .otherwise(F.lit(float("inf"))))
-    from_string = (F.when(s.rlike(DECIMAL_PATTERN), F.regexp_replace(s, "_", "").try_cast("double"))
-                   .when(low.rlike(SPECIAL_PATTERN), special))
-    return (F.when(kind == "number", text.try_cast("double"))
-            .when(kind == "string", from_string))
-
-
-def coerce_int(kind: F.Column, text: F.Column) -> F.Column:
-    """A JSON integer, a JSON number truncated toward zero, or a string of
-    digits, as INT; NULL when not acceptable or outside INT."""
-    s = _strip(text)
-    num = text.try_cast("double")
-    finite = ~F.isnan(num) & (F.abs(num) < F.lit(float("inf")))
-    truncated = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
-    from_number = (F.when(text.rlike(JSON_INTEGER_PATTERN), text.try_cast("int"))
-                   .when(finite & (truncated >= INT_MIN) & (truncated <= INT_MAX), truncated.cast("int")))
-    from_string = F.when(s.rlike(INTEGER_PATTERN), F.regexp_replace(s, "_", "").try_cast("int"))
-    return F.when(kind == "number", from_number).when(kind == "string", from_string)
-
-
 def coerced_columns(parsed: str = "_body") -> dict[str, F.Column]:
     """Coerced values and the first failing field, from a parsed body struct."""
     p = F.col(parsed)
-    vals = {f: coerce_float(p[f]["kind"], p[f]["text"]) for f in FIELDS[:3]}
-    vals["age"] = coerce_int(p["age"]["kind"], p["age"]["text"])
-    error = F.when(~p["ok"], F.lit("body"))
-    for f in FIELDS:
-        error = error.when(vals[f].isNull(), F.lit(f))
-    ok = error.isNull()
-    out = {f: F.when(ok, vals[f]) for f in FIELDS}
-    out["error"] = error
-    return out
+    out = {f: F.when(p["error"].isNull(), p[f]["number"].try_cast("int" if f == "age" else "double")) for f in FIELDS}
+    return out | {"error": p["error"]}
 
 
 # Leading white space as the browser's number parsing skips it.

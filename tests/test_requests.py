@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenlab.functions import requests as rq
+from screenlab.ml.boosting import BoostedTreesModel, BoostParams
 from screenlab.plans import requests as jobs
+from screenlab.plans.serving import score_requests
 
 FIELDS = ["glucose", "insulin", "bmi", "age"]
 
@@ -182,3 +184,12 @@ def test_odd_bodies(spark):
     assert p[0]._body.glucose.text == "1.50"
     assert p[2]._body.glucose.text == "[1,2]" and p[2]._body.insulin.text == '{"a":1}'
     assert p[6]._body.glucose.text == "é "
+
+
+def test_plans_mention_each_step_once(spark, sf_small):
+    """Spark writes out an expression wherever its column is used; nested ones grow past what it can compile."""
+    model = BoostedTreesModel(FIELDS, [[1.0]] * 4, 0.1, [], BoostParams())
+    requests = jobs.read_table(spark, sf_small, "score_requests")
+    for frame in (score_requests(model, requests), jobs.normalize_form(spark, sf_small)):
+        assert len(frame._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+    assert score_requests(model, requests).count() == requests.count()
