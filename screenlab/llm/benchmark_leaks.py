@@ -6,8 +6,8 @@ only hides the seeds that look at it.  Where a document and a benchmark item
 share a seed, their words are compared around it.
 
 Benchmarks repeat themselves: many items open with the same instruction, or ask
-about the same passage.  A phrase of many items leads to one of them only, and
-short ones say nothing about a leak; words that set an item apart must agree.
+about the same passage.  A short phrase of many items says nothing about a leak;
+words that set an item apart must agree.  A long passage leads to all its items.
 
 The benchmark is the small side.  It is sent to the tasks in blocks of bounded
 size, and every document is held against every block.
@@ -61,7 +61,8 @@ def all_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 class Benchmark:
     """One block of items, with an index from seed to place.  ``common`` are the
-    seeds that many items share; each leads to the first of its items only."""
+    seeds that many items share.  Within a short phrase they lead to the first item
+    and to those without words of their own; the others are found by these words."""
 
     def __init__(self, ids: list[int], texts: list[str], common: np.ndarray):
         self.ids = ids
@@ -73,7 +74,9 @@ class Benchmark:
         order = np.lexsort((places, keys))
         keys, places, shared = keys[order], places[order], shared[order]
         first = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
-        self.keys, self.places = keys[first | ~shared], places[first | ~shared]
+        own_words = np.bincount(self.owner, self.own, len(ids))
+        telling = first | ~shared | self.own[places] | (own_words[self.owner[places]] == 0)
+        self.keys, self.places = keys[telling], places[telling]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.short = self._short_items()
@@ -153,9 +156,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_equal`` of its words are the item's.  Upper and lower case are alike.
     An item shorter than the window must be found whole, up to the same share of
     replaced words, and one under ``LEAST_ITEM_WORDS`` words word by word; null texts
-    match nothing.  Of items with equal texts the smallest id is named, and a passage
-    that ``STEM_ITEMS`` items or more share is reported for one of them.  Repeated
-    documents give repeated rows.
+    match nothing.  Of items with equal texts the smallest id is named; a passage that
+    several items share is reported for each of them.  Repeated documents give
+    repeated rows.
     """
     text = F.translate("text", ascii_uppercase, ascii_lowercase).alias("text")
     items = benchmark.where("text is not null").groupBy(text).agg(F.min("item_id").cast("long").alias("item_id"))

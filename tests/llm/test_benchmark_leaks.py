@@ -58,3 +58,17 @@ def test_shared_phrases_short_and_repeated_items(spark):
     assert by_doc.keys() == {300, 301, 302, 304}
     assert by_doc[300] == [7] and by_doc[302] == [4000] and by_doc[304] == [9]
     assert by_doc[301] and set(by_doc[301]) <= set(range(3000, 3020))
+
+
+def test_a_shared_passage_leads_to_every_item(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join(f"v{draw.randint(0, 10**6)}" for _ in range(n))
+    passage, stems = words(60), [words(12) for _ in range(12)]
+    items = [(i, f"{passage} {words(10)}") for i in range(20)]
+    # Items that consist of two shared instructions each and have no words of their own.
+    items += [(100 + 12 * i + j, f"{stems[i]} {stems[j]}") for i in range(12) for j in range(12) if i != j]
+    texts = [f"{words(50)} {passage} {words(5)}", f"{words(9)} {stems[3]} {stems[7]} {words(9)}"]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.item_id for r in found if r.doc_id == 0} == set(range(20))
+    assert 100 + 12 * 3 + 7 in {r.item_id for r in found if r.doc_id == 1}
