@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 
-from screenlab.ml.boosting import BoostedTreesModel, BoostParams, Tree, add_tree, fit_boosted_trees, level_sums
+from screenlab.ml.boosting import BoostedTreesModel, BoostParams, Tree, add_tree, add_tree_to_blocks, blocks_of, fit_boosted_trees, level_sums
 from screenlab.ml.logistic import fit_penalised_logistic
 from screenlab.ml.svm import cubic_features, cubic_terms
 from screenlab.plans import modeling
@@ -106,3 +106,15 @@ def test_level_sums_match_numpy(spark):
                 assert math.isclose(h[slot, feature, value + 1], 2 * (chance * (1 - chance))[here].sum(), abs_tol=1e-9)
     moved = sorted(r._m for r in add_tree(work, tree, 2).collect())
     assert np.allclose(moved, np.sort(margin + np.where(left, -1.0, 1.0)))
+
+
+def test_blocks_of_rows_give_the_sums_and_margins_of_the_rows(spark):
+    rng = np.random.default_rng(6)
+    rows = [(int(a), int(b), float(rng.integers(0, 2)), 1.0 + int(a) % 2, float(rng.normal())) for a, b in rng.integers(-1, 4, (200, 2))]
+    work = spark.createDataFrame(rows, "b0 int, b1 int, _y double, _w double, _m double").repartition(3)
+    tree = Tree(feature=[1, -1, -1], threshold=[0.0] * 3, cut_bin=[1, 0, 0], default_left=[True] * 3,
+                left=[1, -1, -1], right=[2, -1, -1], value=[0.0, -1.0, 1.0])
+    blocks = blocks_of(work, 2).persist()
+    assert np.allclose(level_sums(blocks, tree, [2], 2, 5), level_sums(work, tree, [2], 2, 5))
+    moved = np.concatenate([block[3] for block in add_tree_to_blocks(blocks, tree).collect()])
+    assert np.allclose(np.sort(moved), sorted(r._m for r in add_tree(work, tree, 2).collect()))
