@@ -7,7 +7,8 @@ import tempfile
 
 import numpy as np
 
-from screenlab.ml.boosting import BoostedTreesModel, BoostParams, Tree, add_tree, add_tree_to_blocks, blocks_of, fit_boosted_trees, level_sums
+from screenlab.ml.boosting import (BoostedTreesModel, BoostParams, Descent, Tree, add_tree, add_tree_to_blocks, blocks_of, fit_boosted_trees,
+                                    level_sums)
 from screenlab.ml.logistic import fit_penalised_logistic
 from screenlab.ml.svm import cubic_features, cubic_terms
 from screenlab.plans import modeling
@@ -118,3 +119,17 @@ def test_blocks_of_rows_give_the_sums_and_margins_of_the_rows(spark):
     assert np.allclose(level_sums(blocks, tree, [2], 2, 5), level_sums(work, tree, [2], 2, 5))
     moved = np.concatenate([block[3] for block in add_tree_to_blocks(blocks, tree).collect()])
     assert np.allclose(np.sort(moved), sorted(r._m for r in add_tree(work, tree, 2).collect()))
+
+
+def test_table_look_ups_lead_rows_to_their_leaves():
+    tree = Tree(feature=[0, 1, -1, -1, -1], threshold=[0.0] * 5, cut_bin=[3, 2, 0, 0, 0], default_left=[False, True, True, True, True],
+                left=[1, 3, -1, -1, -1], right=[2, 4, -1, -1, -1], value=[0.0] * 5)
+    bins = np.random.default_rng(7).integers(0, 6, (2, 100)).astype(np.uint16)
+
+    def leaf(first: int, second: int) -> int:
+        if first == 0 or first - 1 >= 3:
+            return 2
+        return 3 if second == 0 or second - 1 < 2 else 4
+
+    found = Descent(tree, 6).leaves(bins, slice(20, 100))
+    assert found.tolist() == [leaf(a, b) for a, b in bins[:, 20:].T.tolist()]
