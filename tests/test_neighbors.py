@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from screenlab.operators.knn_impute import knn_fill, nearest_donors
-from screenlab.operators.neighbors import knn
+from screenlab.operators.neighbors import _nearest_in_tile, knn
 
 
 def _dist(p, q):
@@ -86,3 +89,15 @@ def test_knn_on_a_crowded_value_over_many_tiles(spark):
     for key, a, b in (r for r in rows if r[0] % 50 < 2):
         near = sorted(((a - x) ** 2 + (b - y) ** 2, other) for other, x, y in rows if other != key)[:3]
         assert [got[key][i] for i in (1, 2, 3)] == [other for _, other in near]
+
+
+def test_a_tile_only_sends_donors_within_the_known_distance():
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 30, (40, 2)).astype(float), rng.integers(0, 30, (400, 2)).astype(float)
+    limit = np.where(np.arange(40) % 2, np.inf, 4.0)
+    queries = pa.table({"x0": x[:, 0], "x1": x[:, 1], "_g": np.zeros(40, int), "_qid": np.arange(40), "limit": limit})
+    donors = pa.table({"x0": y[:, 0], "x1": y[:, 1], "_did": np.arange(400)})
+    found = _nearest_in_tile(queries, donors, 2, 3, True, False, ["_did"]).to_pylist()
+    for i in range(40):
+        near = sorted((((x[i] - y[j]) ** 2).sum(), j) for j in range(400) if j != i)[:3]
+        assert [(r["_d2"], r["_did"]) for r in found if r["_qid"] == i] == [pair for pair in near if pair[0] <= limit[i]]
