@@ -37,6 +37,8 @@ STEM_ITEMS = 10
 PASSAGE_WORDS = 32
 BLOCK_BYTES = 16_000_000
 FILTER_BITS = 24
+# Words of items that are compared with a text at a time.
+WORDS_AT_ONCE = 2_000_000
 
 
 def seeds(words: Words, mask: tuple[int, ...], salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +61,17 @@ def all_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(MASKS)), [len(places) for _, places in found]))
 
 
+def _distinct(text: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each combination once."""
+    order = np.lexsort((diagonal, item, text))
+    text, item, diagonal = text[order], item[order], diagonal[order]
+    new = np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) != 0)][:len(text)]
+    return text[new], item[new], diagonal[new]
+
+
 class Benchmark:
-    """One block of items, with an index from seed to place.  ``common`` are the
-    seeds that many items share.  Within a short phrase they lead to the first item
-    and to those without words of their own; the others are found by these words."""
+    """One block of items, with an index from seed to every place that has it.
+    ``common`` are the seeds that many items share."""
 
     def __init__(self, ids: list[int], texts: list[str], common: np.ndarray):
         self.ids = ids
@@ -72,11 +81,13 @@ class Benchmark:
         shared = np.isin(keys, common)
         self.own = self._outside_stems(places[shared], masks[shared])
         order = np.lexsort((places, keys))
-        keys, places, shared = keys[order], places[order], shared[order]
-        first = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
-        own_words = np.bincount(self.owner, self.own, len(ids))
-        telling = first | ~shared | self.own[places] | (own_words[self.owner[places]] == 0)
-        self.keys, self.places = keys[telling], places[telling]
+        self.keys, self.places = keys[order], places[order]
+        self.own_places = np.flatnonzero(self.own)
+        self.own_bounds = np.searchsorted(self.own_places, self.words.bounds)
+        # How many of an item's own words must agree within one window.
+        sizes, self.own_words = np.diff(self.words.bounds), np.diff(self.own_bounds)
+        self.own_needed = LEAST_SHARE * np.minimum(np.minimum(WINDOW_WORDS, sizes) // 2, self.own_words)
+        self.effort = np.r_[0, np.cumsum(1 + self.own_words[self.owner[self.places]])]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.short = self._short_items()
@@ -114,8 +125,9 @@ class Benchmark:
                 yield int(owner[at]), int(items[slot[at]]), at - int(words.bounds[owner[at]]), size
 
     def hits(self, words: Words) -> np.ndarray:
-        """Distinct (text, item, diagonal) with a common seed; the diagonal is the
-        distance between the word's place in the texts and in the benchmark."""
+        """Distinct (text, item, diagonal) with a common seed and enough of the item's own
+        words; the diagonal is the distance between the word's place in the texts and in
+        the benchmark."""
         found = [np.zeros((0, 3), dtype=np.int64)]
         owner = words.text_of()
         for i, mask in enumerate(MASKS):
@@ -123,12 +135,27 @@ class Benchmark:
             likely = self.filter[keys >> np.uint64(64 - FILTER_BITS)]
             keys, at = keys[likely], at[likely]
             low, high = (np.searchsorted(self.keys, keys, side=side) for side in ("left", "right"))
-            counts = high - low
-            at, first = np.repeat(at, counts), np.repeat(low, counts)
-            place = self.places[first + np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)]
-            found.append(np.unique(np.column_stack([owner[at], self.owner[place], at - place]), axis=0))
+            at, low, high = at[high > low], low[high > low], high[high > low]
+            # A phrase of many items leads to all of them, so the places are looked at in portions.
+            portion = np.cumsum(self.effort[high] - self.effort[low]) // WORDS_AT_ONCE
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(portion)) + 1):
+                counts = high[part] - low[part]
+                word = np.repeat(at[part], counts)
+                place = self.places[np.repeat(low[part] - np.cumsum(counts) + counts, counts) + np.arange(len(word))]
+                found.append(self._telling(words, *_distinct(owner[word], self.owner[place], word - place)))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _telling(self, words: Words, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Those hits on whose diagonal as many of the item's own words agree as a window needs."""
+        counts = self.own_words[item]
+        hit = np.repeat(np.arange(len(item)), counts)
+        place = self.own_places[np.repeat(self.own_bounds[item] - np.cumsum(counts) + counts, counts) + np.arange(len(hit))]
+        at = place + diagonal[hit]
+        inside = (at >= words.bounds[text][hit]) & (at < words.bounds[text + 1][hit])
+        hit, place, at = hit[inside], place[inside], at[inside]
+        agree = np.bincount(hit[words.hashes[at] == self.words.hashes[place]], minlength=len(item))
+        return np.column_stack([text, item, diagonal])[agree >= self.own_needed[item]]
+
     def overlap(self, words: Words, text: int, item: int, diagonal: int) -> tuple[int, int, int] | None:
         """The best window on a diagonal, as (first word in the text, words, equal words)."""
         start, stop = self.words.bounds[item:item + 2]
@@ -138,10 +165,9 @@ class Benchmark:
         if need < LEAST_ITEM_WORDS or stop - start < need:
             return None
         same = self.words.hashes[start:stop] == words.hashes[start + diagonal:stop + diagonal]
-        own = self.own[self.words.bounds[item]:self.words.bounds[item + 1]].sum()
         inside, own_inside = (total[need:] - total[:-need] for total in (
             np.r_[0, np.cumsum(same)], np.r_[0, np.cumsum(same & self.own[start:stop])]))
-        inside = np.where(own_inside >= LEAST_SHARE * min(need // 2, own), inside, 0)
+        inside = np.where(own_inside >= self.own_needed[item], inside, 0)
         best = int(np.argmax(inside))
         if inside[best] < LEAST_SHARE * need:
             return None

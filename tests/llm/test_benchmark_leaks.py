@@ -72,3 +72,15 @@ def test_a_shared_passage_leads_to_every_item(spark):
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r.item_id for r in found if r.doc_id == 0} == set(range(20))
     assert 100 + 12 * 3 + 7 in {r.item_id for r in found if r.doc_id == 1}
+
+
+def test_every_item_behind_a_shared_phrase_is_found(spark):
+    """The replaced words hide every seed in the items' own part, so only the phrase leads to them."""
+    draw = random.Random(11)
+    words = lambda n: [f"v{draw.randint(0, 10**6)}" for _ in range(n)]
+    stem, own = words(12), [words(10) for _ in range(40)]
+    changed = [["changed" if at in (0, 1, 2, 5) else w for at, w in enumerate(part)] for part in own]
+    texts = [" ".join([*words(20), *stem, *part, *words(20)]) for part in changed]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join([*stem, *part])) for i, part in enumerate(own)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(40)}
