@@ -27,6 +27,14 @@ def test_best_cut_equals_brute_force(impurity):
         assert np.isinf(threshold[i]) == np.isinf(expected)
 
 
+def test_sorted_rows_give_the_same_cuts():
+    rng = np.random.default_rng(2)
+    x, node, weight = rng.integers(0, 9, 80).astype(float), rng.integers(0, 5, 80), rng.integers(1, 4, 80).astype(float)
+    ones, order = weight * rng.integers(0, 2, 80), np.lexsort((x, node))
+    plain = best_cuts(x, node, weight, ones, 5, "gini")
+    np.testing.assert_array_equal(plain, best_cuts(x[order], node[order], weight[order], ones[order], 5, "gini", in_order=True))
+
+
 def test_trees_grow_until_leaves_are_pure():
     rng = np.random.default_rng(2)
     x = rng.random((500, 4))
