@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from screenlab.operators.knn_impute import knn_fill, nearest_donors
-from screenlab.operators.neighbors import _nearest_in_tile, knn
+from screenlab.operators.neighbors import Tiles, _nearest_in_tile, knn
 
 
 def _dist(p, q):
@@ -101,3 +101,13 @@ def test_a_tile_only_sends_donors_within_the_known_distance():
     for i in range(40):
         near = sorted((((x[i] - y[j]) ** 2).sum(), j) for j in range(400) if j != i)[:3]
         assert [(r["_d2"], r["_did"]) for r in found if r["_qid"] == i] == [pair for pair in near if pair[0] <= limit[i]]
+
+
+def test_distance_to_boxes_with_and_without_missing_values():
+    tiles = Tiles(2)
+    tiles.plant(0, 3, np.array([[0.0, 0.0], [1.0, 2.0], [5.0, 5.0], [6.0, 7.0]]), 2)
+    tiles.freeze().measure(np.array([1, 2]), np.array([[0.0, 0.0], [5.0, 5.0]]), np.array([[1.0, 2.0], [6.0, 7.0]]), np.array([2, 2]))
+    node = np.array([1, 2, 0])
+    assert tiles.gap(np.array([[4.0, 6.0], [4.0, 3.0], [3.0, 3.0]]), node).tolist() == [25.0, 5.0, 0.0]
+    # One of two dimensions counts twice; without any the box cannot be reached.
+    assert tiles.gap(np.array([[4.0, np.nan], [4.0, 3.0], [np.nan, np.nan]]), node).tolist() == [18.0, 5.0, np.inf]
