@@ -133,3 +133,12 @@ def test_table_look_ups_lead_rows_to_their_leaves():
 
     found = Descent(tree, 6).leaves(bins, slice(20, 100))
     assert found.tolist() == [leaf(a, b) for a, b in bins[:, 20:].T.tolist()]
+
+
+def test_scores_follow_the_thresholds_of_the_trees():
+    cuts = [[1.0, 2.5], [0.5]]
+    tree = Tree(feature=[0, 1, -1, -1, -1], threshold=[2.5, 0.5, 0.0, 0.0, 0.0], cut_bin=[2, 1, 0, 0, 0],
+                default_left=[False, True, True, True, True], left=[1, 3, -1, -1, -1], right=[2, 4, -1, -1, -1], value=[0.0, 0.0, 4.0, 1.0, 2.0])
+    model = BoostedTreesModel(["a", "b"], cuts, 0.5, [tree, tree], BoostParams())
+    x = np.array([[2.4, 0.4], [2.4, 0.5], [2.5, 0.0], [np.nan, 0.0], [-np.inf, np.nan], [np.inf, 0.0]])
+    assert model.margins(x).tolist() == [2.5, 4.5, 8.5, 8.5, 2.5, 8.5]
