@@ -5,8 +5,7 @@ A body is a JSON object carrying ``glucose``, ``insulin``, ``bmi`` and
 string's content, a number's literal exactly as written, compact JSON for an
 array or object), and the number that it stands for.  Spark's own JSON functions
 re-serialise numbers (``1.50`` becomes ``1.5``), so this one step is a vectorised
-pandas UDF over Arrow batches.  What follows are short column expressions: Spark
-repeats an expression wherever its column is mentioned.
+pandas UDF over Arrow batches.  What follows are short column expressions.
 """
 
 from __future__ import annotations

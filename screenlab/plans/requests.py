@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import requests as rq
+from ..functions.columns import computed_once
 from ..functions.dates import utc_date
 from ..ml.common import written
 from ..operators.quantiles import exact_quantiles, quantile_col
@@ -24,7 +25,7 @@ def distinct_requests(df: DataFrame) -> DataFrame:
 def parsed_requests(df: DataFrame) -> DataFrame:
     """Requests with their parsed body in ``_body``."""
     ship_package(df.sparkSession)
-    return df.withColumn("_body", rq.parse_body(F.col("body")))
+    return df.select("*", computed_once(rq.parse_body(F.col("body"))).alias("_body"))
 
 
 def coerce(df: DataFrame, keep: list[str]) -> DataFrame:

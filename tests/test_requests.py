@@ -193,3 +193,13 @@ def test_plans_mention_each_step_once(spark, sf_small):
     for frame in (score_requests(model, requests), jobs.normalize_form(spark, sf_small)):
         assert len(frame._jdf.queryExecution().optimizedPlan().toString()) < 10_000
     assert score_requests(model, requests).count() == requests.count()
+
+
+def test_each_distinct_body_is_parsed_once(spark):
+    # Made-up requests, one of them delivered twice.
+    rows = [(1, "api", '{"glucose": 90, "insulin": 80, "bmi": 30.5, "age": 41}')] * 2 + [(2, "api", "{}")]
+    distinct = jobs.distinct_requests(spark.createDataFrame(rows, "request_id long, channel string, body string"))
+    coerced = jobs.coerce(distinct, ["request_id"])
+    calls = re.findall(r"parse_body\(", coerced._jdf.queryExecution().executedPlan().toString())
+    assert len(calls) == 1
+    assert sorted(tuple(r) for r in coerced.collect()) == [(1, 90.0, 80.0, 30.5, 41, None), (2, None, None, None, None, "glucose")]
