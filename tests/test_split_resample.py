@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
+from screenlab.operators import resample
+from screenlab.operators.neighbors import knn
 from screenlab.operators.resample import smote, smote_tomek, tomek_links
 from screenlab.operators.split import dense_positions, split_flag
 
@@ -74,3 +76,15 @@ def test_smote_tomek_balances_before_cleaning(spark):
     n0 = df.where(F.col("y") == 0).count()
     n1 = df.where(F.col("y") == 1).count() + synthetic.count()
     assert n0 == n1
+
+
+def test_smote_only_searches_neighbours_of_drawn_parents(spark, monkeypatch):
+    asked = []
+
+    def search(queries, *args, **options):
+        asked.extend(r.id for r in queries.select("id").collect())
+        return knn(queries, *args, **options)
+
+    monkeypatch.setattr(resample, "knn", search)
+    rows = smote(_rows(spark), "id", ["a", "b", "c", "d"], "y", 139).collect()
+    assert sorted(asked) == sorted({r.parent_id for r in rows})
